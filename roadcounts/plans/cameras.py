@@ -129,3 +129,11 @@ def ingest_camera_wide(store: TableStore, wide: DataFrame, name: str = "cam_coun
     """
     store.append(name, reshape.ingest_wide(wide))
     return store.read(name)
+
+
+def ingest_camera_file(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Ingest the wide camera file into a stored long camera table."""
+    from roadcounts.session import new_work_dir
+
+    store = store if store is not None else TableStore(spark, new_work_dir(spark, "camera-ingest"))
+    return ingest_camera_wide(store, read_table(spark, tables_dir, "camera_wide"))

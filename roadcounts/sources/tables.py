@@ -56,8 +56,6 @@ def csv_scan(
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .csv(path)
     )
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
@@ -80,6 +78,8 @@ def csv_export(df: DataFrame, path: str, key: str | None = None, mode: str = "er
         .write.mode(mode)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -90,9 +90,7 @@ def text_scan(spark: SparkSession, folder: str) -> DataFrame:
     ``run`` is the file's path relative to ``folder``; line endings are kept.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(folder)
+        spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
     )
     return files.select(relative_path(F.col("file_path"), folder).alias("run"), "text")

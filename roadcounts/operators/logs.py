@@ -43,10 +43,10 @@ def log_parameters(logs: DataFrame) -> DataFrame:
     )
 
 
-def log_epochs(logs: DataFrame) -> DataFrame:
-    """``(run, pos, epoch, train_loss, val_loss)``: every epoch line of each
-    log in order; after a restart, repeated epochs each give a row."""
-    matches = distinct_logs(logs).select(
+def parse_epochs(texts: DataFrame) -> DataFrame:
+    """``(run, pos, epoch, train_loss, val_loss)`` of every ``(run, text)``
+    row as given (no deduplication, so it also runs on a stream)."""
+    matches = texts.select(
         "run",
         F.arrays_zip(
             _all(EPOCH_PATTERN, 1).alias("epoch"),
@@ -64,6 +64,12 @@ def log_epochs(logs: DataFrame) -> DataFrame:
     )
 
 
+def log_epochs(logs: DataFrame) -> DataFrame:
+    """``(run, pos, epoch, train_loss, val_loss)``: every epoch line of each
+    distinct log in order; after a restart, repeated epochs each give a row."""
+    return parse_epochs(distinct_logs(logs))
+
+
 def parameter_summary(logs: DataFrame) -> DataFrame:
     """``(run, summary)``: the log's parameters in order, one ``name: value``
     per line, joined by line feeds; empty when the log has none."""

@@ -137,3 +137,10 @@ def ingest_camera_file(spark: SparkSession, tables_dir: str, store: TableStore |
 
     store = store if store is not None else TableStore(spark, new_work_dir(spark, "camera-ingest"))
     return ingest_camera_wide(store, read_table(spark, tables_dir, "camera_wide"))
+
+
+def approx_camera_daily_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of each camera's observed counts."""
+    from roadcounts.operators.camera_stats import daily_count_quantiles
+
+    return daily_count_quantiles(_cams(spark, tables_dir))

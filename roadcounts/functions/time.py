@@ -24,34 +24,37 @@ ISO_START_PATTERN = (
 )
 
 
-def _group(text: Column, index: int) -> Column:
-    return F.regexp_extract(text, ISO_START_PATTERN, index)
+# The offset at the end of a validated start time, if any.
+_OFFSET_PATTERN = r"[+-][0-9]{2}(?::[0-9]{2})?$"
 
 
-def _int_or_zero(text: Column, index: int) -> Column:
-    part = _group(text, index)
-    return F.when(part == "", F.lit(0)).otherwise(part.cast("int"))
+def _part(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).cast("int")
 
 
 def start_epoch_seconds(text: Column) -> Column:
-    """Whole UTC epoch seconds of an ISO start time, or NULL if unreadable."""
+    """Whole UTC epoch seconds of an ISO start time, or NULL if unreadable.
+
+    The text is validated by one regular expression; the date and time
+    parts of valid text sit at fixed positions and are read with
+    ``substring``, and the offset, whose position depends on the optional
+    seconds and fraction, with one more match.  Two regular-expression
+    passes per row, the rest plain arithmetic.
+    """
     matches = text.rlike(ISO_START_PATTERN)
-    second = _int_or_zero(text, 6)
-    offset_hours = _int_or_zero(text, 9)
-    offset_minutes = _int_or_zero(text, 10)
+    has_seconds = F.substring(text, 17, 1) == ":"
+    second = F.when(has_seconds, _part(text, 18, 2)).otherwise(F.lit(0))
+    offset = F.regexp_extract(text, _OFFSET_PATTERN, 0)
+    has_offset = offset != ""
+    offset_hours = F.when(has_offset, _part(offset, 2, 2)).otherwise(F.lit(0))
+    offset_minutes = F.when(F.length(offset) == 6, _part(offset, 5, 2)).otherwise(F.lit(0))
     local = F.try_make_timestamp(
-        _group(text, 1).cast("int"),
-        _group(text, 2).cast("int"),
-        _group(text, 3).cast("int"),
-        _group(text, 4).cast("int"),
-        _group(text, 5).cast("int"),
-        second,
-        F.lit("UTC"),
+        _part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2), _part(text, 12, 2), _part(text, 15, 2), second, F.lit("UTC")
     )
-    offset = offset_hours * 3600 + offset_minutes * 60
-    signed_offset = F.when(_group(text, 8) == "-", -offset).otherwise(offset)
+    shift = offset_hours * 3600 + offset_minutes * 60
+    signed = F.when(F.substring(offset, 1, 1) == "-", -shift).otherwise(shift)
     valid = matches & (second < 60) & (offset_hours < 24) & (offset_minutes < 60)
-    return F.when(valid, F.unix_seconds(local) - signed_offset)
+    return F.when(valid, F.unix_seconds(local) - signed)
 
 
 def parse_start_time(text: Column) -> Column:

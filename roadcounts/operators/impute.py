@@ -267,7 +267,7 @@ def outage_runs(df: DataFrame, key: str = "cam_id", day: str = "count_date", val
     run_start, run_end, days, null_rows, absent_days)``: ``null_rows`` are
     days of the run that have a row with a NULL count, ``absent_days`` days
     with no row at all.  One shuffle by camera; the per-day table and the
-    window both reuse it.
+    window and the grouping of runs all reuse it.
     """
     per_day = (
         df.where(F.col(key).isNotNull())
@@ -287,25 +287,27 @@ def outage_runs(df: DataFrame, key: str = "cam_id", day: str = "count_date", val
         F.max(value_day).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_value"),
         F.min(value_day).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("next_value"),
     )
-    # A run that holds at least one row with a NULL count, found from those rows.
-    with_rows = (
-        marked.where(F.col("has_value") == 0)
-        .select(
-            key,
-            F.coalesce(F.date_add("prev_value", 1), F.col("span_start")).alias("run_start"),
-            F.coalesce(F.date_sub("next_value", 1), F.col("span_end")).alias("run_end"),
-        )
-        .groupBy(key, "run_start", "run_end")
-        .agg(F.count(F.lit(1)).alias("null_rows"))
+    # Every run is named by the day after the last counted day before it (or
+    # the span start) and the day before the next counted day (or the span
+    # end).  Each day with only NULL counts names its run once; each counted
+    # day followed by a gap names the run after it with no NULL day; the
+    # sum over both gives the run's NULL days.  One window pass, no join.
+    is_gap_start = (F.col("has_value") == 1) & (F.datediff("next_value", day) > 1)
+    named = marked.select(
+        key,
+        F.when(F.col("has_value") == 0, F.coalesce(F.date_add("prev_value", 1), F.col("span_start")))
+        .when(is_gap_start, F.date_add(day, 1))
+        .alias("run_start"),
+        F.when(F.col("has_value") == 0, F.coalesce(F.date_sub("next_value", 1), F.col("span_end")))
+        .when(is_gap_start, F.date_sub("next_value", 1))
+        .alias("run_end"),
+        (F.col("has_value") == 0).cast("long").alias("null_day"),
     )
-    # A run made only of absent days lies between two consecutive value days.
-    between = marked.where(
-        (F.col("has_value") == 1) & (F.datediff("next_value", day) > 1)
-    ).select(key, F.date_add(day, 1).alias("run_start"), F.date_sub("next_value", 1).alias("run_end"))
-    gap_only = between.join(with_rows.select(key, "run_start"), [key, "run_start"], "left_anti").select(
-        key, "run_start", "run_end", F.lit(0).cast("long").alias("null_rows")
+    runs = (
+        named.where(F.col("run_start").isNotNull())
+        .groupBy(key, "run_start", "run_end")
+        .agg(F.sum("null_day").alias("null_rows"))
     )
-    runs = with_rows.unionByName(gap_only)
     days = (F.datediff("run_end", "run_start") + 1).cast("int")
     return runs.select(
         key,

@@ -151,38 +151,57 @@ def fill_gaps(
     return with_d.select(*cols, rule.cast("int").alias("fill_rule"))
 
 
-def fill_to_fixpoint(df: DataFrame, rules=ALL_RULES, max_passes: int = 10000) -> DataFrame:
+def fill_to_fixpoint(df: DataFrame, rules=ALL_RULES, max_passes: int = 10000, key: str = "cam_id") -> DataFrame:
     """Repeat :func:`fill_gaps`, letting filled values donate, until a pass
     fills nothing.
 
     Adds ``fill_pass``: 0 for observed counts, the pass that filled a count,
-    NULL if never filled.  Each pass is cut from the lineage of the previous
-    ones with a reliable checkpoint in the shared checkpoint folder, so the
-    plan stays small and a lost executor recomputes one pass only.
+    NULL if never filled.  A camera can only change in a pass if it gained a
+    value in the previous one and still has a gap, so each pass after the
+    first runs the window over those cameras only; the rest are carried
+    over.  Each pass is cut from the lineage of the previous ones with a
+    reliable checkpoint in the shared checkpoint folder, so the plan stays
+    small and a lost executor recomputes one pass only.
     """
     current = fill_gaps(df, rules).withColumn(
         "fill_pass", F.when(F.col("fill_rule") == 0, 0).when(F.col("fill_rule") > 0, 1).cast("int")
     )
     current = current.checkpoint(eager=True)
     pass_no = 1
-    while pass_no < max_passes and not current.where(F.col("fill_pass") == pass_no).isEmpty():
+    while pass_no < max_passes:
+        moving = _moving_cameras(current, key, pass_no)
+        if moving.isEmpty():
+            break
         pass_no += 1
-        current = _merge_pass(current, rules, pass_no)
+        current = _merge_pass(current, moving, rules, pass_no, key)
     return current
 
 
-def _merge_pass(current: DataFrame, rules, pass_no: int) -> DataFrame:
-    """One more pass over ``current``: rows still NULL take a donor from any
-    non-NULL count of the previous pass; other rows are unchanged."""
+def _moving_cameras(current: DataFrame, key: str, pass_no: int) -> DataFrame:
+    """Cameras that gained a value in pass ``pass_no`` and still have a gap."""
+    flags = current.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max((F.col("fill_pass") == pass_no).cast("int")).alias("gained"),
+        F.max(F.col("fill_rule").isNull().cast("int")).alias("open"),
+    )
+    return flags.where((F.col("gained") == 1) & (F.col("open") == 1)).select(key)
+
+
+def _merge_pass(current: DataFrame, moving: DataFrame, rules, pass_no: int, key: str) -> DataFrame:
+    """One more pass over the moving cameras: rows still NULL take a donor
+    from any non-NULL count of the previous pass; other rows are unchanged."""
     cols = [c for c in current.columns if c not in ("fill_rule", "fill_pass")]
-    refilled = fill_gaps(current.select(*cols, F.col("fill_rule").alias("_prev_rule"), F.col("fill_pass").alias("_prev_pass")), rules)
+    active = current.join(moving, key, "left_semi")
+    settled = current.join(moving, key, "left_anti")
+    refilled = fill_gaps(
+        active.select(*cols, F.col("fill_rule").alias("_prev_rule"), F.col("fill_pass").alias("_prev_pass")), rules
+    )
     newly = F.col("_prev_rule").isNull() & (F.col("fill_rule") > 0)
     out = refilled.select(
         *[F.col(f"`{c}`") for c in cols],
         F.when(newly, F.col("fill_rule")).otherwise(F.col("_prev_rule")).cast("int").alias("fill_rule"),
         F.when(newly, F.lit(pass_no)).otherwise(F.col("_prev_pass")).cast("int").alias("fill_pass"),
     )
-    return out.checkpoint(eager=True)
+    return settled.unionByName(out).checkpoint(eager=True)
 
 
 def gap_summary(filled: DataFrame) -> DataFrame:

@@ -79,32 +79,38 @@ def survey_coverage(metadata: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def row_fingerprint(df: DataFrame) -> F.Column:
-    """A 64-bit hash of all columns of a row, NULL positions included.
-
-    Copies are found by grouping on ``(_id, fingerprint)`` instead of on all
-    columns, so the shuffle carries a few keys per row rather than the whole
-    row.  Two different rows with the same ``_id`` would have to collide in
-    64 bits to be taken for copies; a second, independent hash is checked
-    within every group to rule that out.
-    """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    null_mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    return F.xxhash64(*cols, null_mask)
+def null_mask(columns) -> F.Column:
+    """A bit per column, set where the column is NULL (up to 63 columns)."""
+    if len(columns) > 63:
+        raise ValueError("a NULL mask holds at most 63 columns")
+    bits = [F.when(F.col(f"`{c}`").isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(columns)]
+    total = bits[0]
+    for b in bits[1:]:
+        total = total + b
+    return total.cast("long")
 
 
 def _copy_groups(raw: DataFrame, extra: dict | None = None) -> DataFrame:
-    """One row per group of identical rows: its ``_id``, ``count_id`` and
-    the number of copies ``n``, plus ``extra`` per-row flags."""
-    cols = [F.col(f"`{c}`") for c in raw.columns]
-    check = F.hash(*cols, F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols]))
+    """One row per group of identical rows: its ``_id``, ``count_id`` and the
+    number of copies ``n``, plus ``extra`` per-row flags.
+
+    Copies are found by grouping on ``(count_id, _id, fingerprint)`` instead
+    of on all columns, so the shuffle carries a few keys per row rather than
+    the whole row.  The fingerprint is a 64-bit hash of every column and of
+    the row's NULL positions; two different rows with the same ``_id`` would
+    have to collide in it to be taken for copies, and a second, independent
+    hash is compared within every group to rule that out.
+    """
+    names = raw.columns
+    cols = [F.col(f"`{c}`") for c in names]
     extra = extra or {}
-    keyed = raw.select(
+    masked = raw.select(*cols, null_mask(names).alias("_nulls"), *[expr.alias(n) for n, expr in extra.items()])
+    keyed = masked.select(
         "_id",
         "count_id",
-        row_fingerprint(raw).alias("fp"),
-        check.alias("check"),
-        *[expr.alias(name) for name, expr in extra.items()],
+        F.xxhash64(*cols, F.col("_nulls")).alias("fp"),
+        F.hash(*cols, F.col("_nulls")).alias("check"),
+        *extra,
     )
     groups = keyed.groupBy("count_id", "_id", "fp").agg(
         F.count(F.lit(1)).alias("n"),

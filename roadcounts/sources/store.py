@@ -5,7 +5,7 @@ reads it fails and leaves the path empty, and a directory swap is not atomic
 on object stores.  Each table is therefore a folder of immutable data
 folders plus one small commit record per version::
 
-    <root>/<name>/v000001/...        data written by one job
+    <root>/<name>/v000001-<id>/...   data written by one job
     <root>/<name>/_commits/000001    JSON: version, data folders, merged batches
 
 A write goes to a new data folder first; only when Spark has committed the
@@ -14,14 +14,17 @@ version, so a failed or interrupted write leaves the previous table readable
 and unchanged.  A replace starts a version with one data folder; an append
 starts a version that lists the previous folders plus the new one, so
 nothing stored is rewritten.  Superseded data folders stay on disk until an
-operator removes them.  The record also carries the ids of the batches
-merged into the table, which makes merges idempotent across restarts.  The
-store assumes one writer per table.
+operator removes them, and so do folders of writes that failed before their
+commit (each attempt writes to a folder with a unique suffix, so a retry
+never collides with a failed attempt).  The record also carries the ids of
+the batches merged or appended into the table, which makes merges and
+appends idempotent across restarts.  The store assumes one writer per table.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -83,7 +86,7 @@ class TableStore:
     def _next(self, name: str) -> tuple[TableVersion | None, int, str]:
         head = self.current(name)
         version = 1 if head is None else head.version + 1
-        return head, version, f"{self._table_dir(name)}/v{version:06d}"
+        return head, version, f"{self._table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:12]}"
 
     def write(
         self,
@@ -107,14 +110,21 @@ class TableStore:
             batches = list(head.batches) if head is not None else []
         return self._commit(name, version, [path], batches)
 
-    def append(self, name: str, df: DataFrame) -> TableVersion:
-        """Add the rows of ``df`` to ``name`` with no key check (a rerun adds
-        them again).  Creates the table if it is absent."""
+    def append(self, name: str, df: DataFrame, batch: str | None = None) -> TableVersion:
+        """Add the rows of ``df`` to ``name`` with no key check.  Creates the
+        table if it is absent.
+
+        Without ``batch`` a rerun adds the rows again.  With a ``batch`` id the
+        append happens once: an id already recorded in the table is skipped,
+        so a replayed batch after a restart adds nothing.
+        """
         head, version, path = self._next(name)
+        if batch is not None and head is not None and batch in head.batches:
+            return head
         df.write.mode("errorifexists").parquet(path)
-        if head is None:
-            return self._commit(name, version, [path], [])
-        return self._commit(name, version, head.paths + [path], list(head.batches))
+        batches = ([] if head is None else list(head.batches)) + ([batch] if batch is not None else [])
+        paths = [path] if head is None else head.paths + [path]
+        return self._commit(name, version, paths, batches)
 
     def create_if_absent(self, name: str, schema) -> TableVersion:
         """Create ``name`` empty with ``schema`` unless it already exists."""

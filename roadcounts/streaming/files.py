@@ -5,9 +5,9 @@ checkpoint folder, so a stopped job restarts where it left off: a file that
 was committed is never read again, and a micro-batch that was started but
 not committed is replayed whole.  The sinks are exactly-once: the Parquet
 file sink records committed files in its own log (readers of the output
-folder see only those), and the quarter-hour job writes each micro-batch's
-partial totals to a folder named by the batch id, so a replay overwrites
-instead of adding.
+folder see only those), and the quarter-hour job appends each micro-batch's
+partial totals to a stored table under the batch id, so a replayed batch is
+recognised and adds nothing.
 
 ``run_available`` processes whatever has arrived and stops, which is how a
 scheduled job consumes a landing folder; the same writers run continuously
@@ -88,24 +88,26 @@ def quarter_hour_partials(
     spark: SparkSession,
     source: str,
     schema: StructType,
-    partials: str,
+    store: TableStore,
     checkpoint: str,
+    name: str = "quarter_hour_partials",
     prefix: str = "2022",
     minutes: int = 15,
     files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep per-micro-batch partial interval totals of the arriving rows.
 
-    Each micro-batch is pre-aggregated on its own and written to
-    ``partials/batch=<id>``; a replayed batch overwrites its folder.  No
-    state store is needed and no row is dropped for arriving late: a late
-    row simply adds to its bucket's partial in the batch it arrives in.
+    Each micro-batch is pre-aggregated on its own and appended to the stored
+    table ``name`` under its batch id; a replayed batch is skipped.  No state
+    store is needed and no row is dropped for arriving late: a late row adds
+    to its bucket's partial in the batch it arrives in.
     """
     rows = _parquet_stream(spark, source, schema, files_per_batch)
+    query_id = checkpoint.rstrip("/")
 
     def write_partial(batch: DataFrame, batch_id: int) -> None:
         totals = intervals.interval_totals(batch, prefix, minutes)
-        totals.write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
+        store.append(name, totals, batch=f"{query_id}#{batch_id}")
 
     writer = rows.writeStream.foreachBatch(write_partial).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -113,12 +115,14 @@ def quarter_hour_partials(
     return run_available(writer.start())
 
 
-def publish_quarter_hours(spark: SparkSession, partials: str, store: TableStore, name: str = "quarter_hour_totals") -> DataFrame:
+def publish_quarter_hours(
+    store: TableStore, partials: str = "quarter_hour_partials", name: str = "quarter_hour_totals"
+) -> DataFrame:
     """Combine all partial totals into the complete totals table, stored as a
     new version of ``name``; sums skip NULL partials, so a bucket whose rows
     all lack a vehicle count stays NULL."""
     combined = (
-        spark.read.parquet(partials)
+        store.read(partials)
         .groupBy("location_id", "interval_start")
         .agg(F.sum("total_counts").alias("total_counts"))
     )

@@ -131,3 +131,19 @@ def test_year_partitions_are_pruned(spark, sf001, store):
     loads.store_raw_data_by_year(spark, sf001, store)
     plan = store.read("raw_data").where(F.col("count_year") == 2022)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(count_year" in plan
+
+
+def test_retry_after_a_failed_write(spark, store):
+    store.write("t", three_rows(spark))
+    broken = three_rows(spark).withColumn("v", F.when(F.col("k") == 3, F.raise_error(F.lit("disk gone"))).otherwise(F.col("v")))
+    with pytest.raises(FAILURES):
+        store.write("t", broken)
+    store.write("t", three_rows(spark).where(F.col("k") < 3))
+    assert sorted(r["k"] for r in store.read("t").collect()) == [1, 2]
+
+
+def test_batch_appends_happen_once(spark, store):
+    store.append("p", three_rows(spark), batch="b1")
+    store.append("p", three_rows(spark), batch="b1")
+    store.append("p", three_rows(spark), batch="b2")
+    assert store.read("p").count() == 6

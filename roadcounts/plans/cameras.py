@@ -144,3 +144,13 @@ def approx_camera_daily_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     from roadcounts.operators.camera_stats import daily_count_quantiles
 
     return daily_count_quantiles(_cams(spark, tables_dir))
+
+
+def write_camera_csv(spark: SparkSession, tables_dir: str, path: str, label_style: str = "x") -> DataFrame:
+    """Write the camera table in wide form as CSV (camera id first, NULL as an
+    empty field) and return the written file read back by header."""
+    from roadcounts.sources.tables import csv_export
+
+    wide = reshape.export_wide(_cams(spark, tables_dir), label_style=label_style)
+    csv_export(wide, path, key="cam_id")
+    return spark.read.option("header", True).option("escape", '"').csv(path)

@@ -135,3 +135,9 @@ SELECT traffic_camera AS cam_id,
 FROM (SELECT * EXCLUDE (traffic_source) FROM camera_wide) w
 UNPIVOT INCLUDE NULLS (v FOR label IN (COLUMNS(* EXCLUDE (WKT, traffic_camera, camera_road)))) u
 """
+
+PARSE_DATE_LABELS = """
+SELECT column_name AS label, CAST(strptime(column_name, 'x%Y_%m_%d') AS DATE) AS count_date
+FROM (DESCRIBE camera_wide) d
+WHERE column_name NOT IN ('WKT', 'traffic_source', 'traffic_camera', 'camera_road')
+"""

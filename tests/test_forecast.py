@@ -81,8 +81,9 @@ def series():
 EDGES = [("n0", "n1"), ("n0", "n1"), ("n1", "n2"), ("n2", "n2"), ("n2", "gone"), ("n2", "n0")]
 
 
-def dense_forecast(x_all):
-    """The three model stages, written directly over dense arrays."""
+def dense_forecast(x_all, batch_size=1):
+    """The three model stages, written directly over dense arrays; with
+    ``batch_size`` > 1 the windows of one batch attend to each other."""
     weights = {(n, name): np.array(v).reshape(s) for n, name, s, v in weight_rows()}
     shared = {name: weights[(None, name)] for name in SHARED_SHAPES}
 
@@ -91,22 +92,42 @@ def dense_forecast(x_all):
         var = sum((zi - mu) ** 2 for zi in z) / len(z)
         return np.array([(zi - mu) / np.sqrt(var + 1e-5) for zi in z]) * w + b
 
-    def encode(node, x):
-        v = x
+    def encode(node, tokens):
+        """Encode a list of windows that form one sequence."""
+        vs = list(tokens)
+        hd = W // HEADS
         for layer in ("l0", "l1"):
             g = lambda name: weights[(node, f"{layer}.{name}")]
             wi, bi = g("attn_in_w"), g("attn_in_b")
-            value = wi[2 * W :] @ v + bi[2 * W :]
-            # A single token attends only to itself: the softmax weight is 1.
-            u = ln(v + g("attn_out_w") @ value + g("attn_out_b"), g("norm1_w"), g("norm1_b"))
-            f = g("ff2_w") @ np.maximum(g("ff1_w") @ u + g("ff1_b"), 0) + g("ff2_b")
-            v = ln(u + f, g("norm2_w"), g("norm2_b"))
-        return shared["fc_w"] @ v + shared["fc_b"]
+            qs = [wi[:W] @ v + bi[:W] for v in vs]
+            ks = [wi[W : 2 * W] @ v + bi[W : 2 * W] for v in vs]
+            values = [wi[2 * W :] @ v + bi[2 * W :] for v in vs]
+            new = []
+            for a in range(len(vs)):
+                att = np.zeros(W)
+                for h in range(HEADS):
+                    cols = slice(h * hd, (h + 1) * hd)
+                    scores = np.array([qs[a][cols] @ ks[b][cols] / np.sqrt(hd) for b in range(len(vs))])
+                    p = np.exp(scores - scores.max())
+                    p /= p.sum()
+                    att[cols] = sum(p[b] * values[b][cols] for b in range(len(vs)))
+                u = ln(vs[a] + g("attn_out_w") @ att + g("attn_out_b"), g("norm1_w"), g("norm1_b"))
+                f = g("ff2_w") @ np.maximum(g("ff1_w") @ u + g("ff1_b"), 0) + g("ff2_b")
+                new.append(ln(u + f, g("norm2_w"), g("norm2_b")))
+            vs = new
+        return [shared["fc_w"] @ v + shared["fc_b"] for v in vs]
 
     links = [(s, t) for s, t in EDGES if s != t and s in NODES and t in NODES]
+    samples = x_all.shape[1] - W - H + 1
+    features = {}
+    for k, n in enumerate(NODES):
+        for start in range(0, samples, batch_size):
+            idx = list(range(start, min(start + batch_size, samples)))
+            for i, h in zip(idx, encode(n, [x_all[k, i : i + W] for i in idx])):
+                features[(i, n)] = h
     out = {}
-    for i in range(x_all.shape[1] - W - H + 1):
-        z = {n: shared["gat_w"] @ encode(n, x_all[k, i : i + W]) for k, n in enumerate(NODES)}
+    for i in range(samples):
+        z = {n: shared["gat_w"] @ features[(i, n)] for n in NODES}
         for dst in NODES:
             sources = [s for s, t in links if t == dst] + [dst]
             e = np.array([shared["gat_att_src"] @ z[s] + shared["gat_att_dst"] @ z[dst] for s in sources])
@@ -140,6 +161,17 @@ def test_forecast_matches_dense_calculation(spark, model):
         assert r["prediction"] == pytest.approx(expected[(r["sample_idx"], r["node_id"], r["step"])], abs=1e-9)
 
 
+def test_batched_forecast_matches_dense_calculation(spark, model):
+    cams, weights, edges, dense = model
+    shared = forecast.shared_weights(weights)
+    windows = samples.sliding_samples(cams, missing_as=0.0)
+    features = forecast.temporal_features(windows, weights, shared, HEADS, 4).checkpoint()
+    predicted = forecast.linear_head(forecast.graph_attention(features, edges, shared), shared).collect()
+    expected = dense_forecast(dense, batch_size=4)
+    for r in predicted:
+        assert r["prediction"] == pytest.approx(expected[(r["sample_idx"], r["node_id"], r["step"])], abs=1e-9)
+
+
 def test_windows_do_not_affect_each_other_at_batch_size_one(spark, model):
     cams, weights, _, _ = model
     shared = forecast.shared_weights(weights)

@@ -118,7 +118,19 @@ def test_date_labels_of_the_wide_file(spark, sf001):
         ("missing_count_rows", "MISSING_COUNT_ROWS"),
         ("camera_point_lookup", "CAMERA_POINT_LOOKUP"),
         ("shift_year_dates", "SHIFT_YEAR_DATES"),
+        ("parse_date_labels", "PARSE_DATE_LABELS"),
     ],
 )
 def test_matches_reference_sql(spark, sf001, query, sql):
     assert_same_rows(getattr(cameras, query)(spark, sf001), sf001, getattr(cameras_sql, sql))
+
+
+def test_wide_csv_round_trip(spark, sf0001, tmp_path):
+    out = str(tmp_path / "cameras.csv")
+    back = cameras.write_camera_csv(spark, sf0001, out)
+    assert back.columns[0] == "cam_id" and back.columns[-3:] == ["lat", "lon", "cam_road"]
+    long = reshape.unpivot_counts(back.drop("lat", "lon", "cam_road"), ["cam_id"])
+    source = spark.read.parquet(f"{sf0001}/cam_counts.parquet").where(F.col("cam_id").isNotNull())
+    got = {(r[0], r[1], r[2]) for r in long.collect() if r[2] is not None}
+    want = {(r[0], r[1], r[2]) for r in source.select("cam_id", "count_date", "count_num").collect() if r[2] is not None}
+    assert got == want

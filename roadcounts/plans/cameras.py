@@ -7,8 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcounts.operators import impute, reshape
+from roadcounts.operators.camera_stats import daily_count_quantiles
+from roadcounts.session import new_work_dir
 from roadcounts.sources.store import TableStore
-from roadcounts.sources.tables import read_table
+from roadcounts.sources.tables import csv_export, read_table
 
 # The camera and day of the point lookup report.
 LOOKUP_CAMERA = "tc-0050001"
@@ -133,24 +135,18 @@ def ingest_camera_wide(store: TableStore, wide: DataFrame, name: str = "cam_coun
 
 def ingest_camera_file(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Ingest the wide camera file into a stored long camera table."""
-    from roadcounts.session import new_work_dir
-
     store = store if store is not None else TableStore(spark, new_work_dir(spark, "camera-ingest"))
     return ingest_camera_wide(store, read_table(spark, tables_dir, "camera_wide"))
 
 
 def approx_camera_daily_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of each camera's observed counts."""
-    from roadcounts.operators.camera_stats import daily_count_quantiles
-
     return daily_count_quantiles(_cams(spark, tables_dir))
 
 
 def write_camera_csv(spark: SparkSession, tables_dir: str, path: str, label_style: str = "x") -> DataFrame:
     """Write the camera table in wide form as CSV (camera id first, NULL as an
     empty field) and return the written file read back by header."""
-    from roadcounts.sources.tables import csv_export
-
     wide = reshape.export_wide(_cams(spark, tables_dir), label_style=label_style)
     csv_export(wide, path, key="cam_id")
     return spark.read.option("header", True).option("escape", '"').csv(path)

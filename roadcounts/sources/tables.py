@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,8 +102,6 @@ _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 def relative_path(file_path, folder: str):
     """The part of a file URI below ``folder`` (scheme and authority ignored)."""
-    import re
-
     root = re.sub(_SCHEME, "", folder).rstrip("/") + "/"
     path = F.regexp_replace(file_path, _SCHEME, "")
     return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)

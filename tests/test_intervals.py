@@ -142,3 +142,23 @@ def test_peak_and_quantiles(spark):
     assert [tuple(r) for r in intervals.peak_interval(totals).collect()] == [(1, ts("2022-01-01 07:00:00"), 10)]
     q = {r["location_id"]: tuple(r) for r in intervals.interval_total_quantiles(totals).collect()}
     assert q == {1: (1, 3, 10, 10)}
+
+
+def test_hot_location_with_a_third_of_the_rows(spark):
+    # Made-up rows: location 1 holds a third of them, the rest spread thinly.
+    rows = []
+    for i in range(3000):
+        loc = 1 if i % 3 == 0 else 100 + i % 97
+        minute = (i * 7) % 60
+        rows.append(("2022-05-01", f"2022-05-01 {i % 24:02d}:{minute:02d}:00", i % 5, i % 11 == 0, loc))
+    raw = raw_rows(spark, rows)
+    got = {(r[0], r[1]): r[2] for r in intervals.interval_totals(raw, "2022").collect()}
+    want = {}
+    for _, text, v, null_one, loc in rows:
+        start = ts(text).replace(minute=ts(text).minute // 15 * 15)
+        total = None if null_one else v * len(VEHICLE_COLUMNS)
+        current = want.get((loc, start))
+        want[(loc, start)] = current if total is None else (total if current is None else current + total)
+    assert got == want
+    plan = intervals.interval_totals(raw, "2022")._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_sum") > plan.index("Exchange")

@@ -95,11 +95,12 @@ def replace_with_filled(store: TableStore, name: str = "cam_counts") -> DataFram
     """Replace the stored camera table ``name`` with its gap-filled rows.
 
     The filled rows are written as a new version in full before it becomes
-    current, so a failed write leaves the old table readable.  Returns the
-    new table read back.
+    current, so a failed write leaves the old table readable; once the new
+    version is committed, the old data is removed if this store wrote it.
+    Returns the new table read back.
     """
     filled = impute.fill_gaps(store.read(name))
-    store.write(name, filled)
+    store.write(name, filled, retire_previous=True)
     return store.read(name)
 
 

@@ -11,7 +11,8 @@ folders plus one small commit record per version::
 A write goes to a new data folder first; only when Spark has committed the
 whole job is the commit record created.  Readers take the newest committed
 version, so a failed or interrupted write leaves the previous table readable
-and unchanged.  A replace starts a version with one data folder; an append
+and unchanged.  A replace may then retire the data it superseded, but only
+data folders that the same store object wrote in the same run.  A replace starts a version with one data folder; an append
 starts a version that lists the previous folders plus the new one, so
 nothing stored is rewritten.  Superseded data folders stay on disk until an
 operator removes them, and so do folders of writes that failed before their
@@ -47,6 +48,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Data folders this store object wrote; only these may be retired.
+        self._written: set[str] = set()
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -94,21 +97,38 @@ class TableStore:
         df: DataFrame,
         partition_by: list[str] | None = None,
         batches: list[str] | None = None,
+        retire_previous: bool = False,
     ) -> TableVersion:
         """Replace ``name`` with the rows and schema of ``df``.
 
         The new data is written in full before it becomes current; if the
         write fails, the previous version stays current and readable.
         ``batches`` replaces the list of merged batch ids (kept when None).
+        With ``retire_previous``, the data folders of the replaced version
+        are removed after the new version is committed, provided this store
+        object wrote all of them itself; otherwise they are left in place.
         """
         head, version, path = self._next(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._written.add(path)
         if batches is None:
             batches = list(head.batches) if head is not None else []
-        return self._commit(name, version, [path], batches)
+        committed = self._commit(name, version, [path], batches)
+        if retire_previous and head is not None and all(p in self._written for p in head.paths):
+            self._remove(head.paths)
+        return committed
+
+    def _remove(self, paths: list[str]) -> None:
+        """Delete data folders that this store object wrote."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for p in paths:
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(p)
+            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
+            self._written.discard(p)
 
     def append(self, name: str, df: DataFrame, batch: str | None = None) -> TableVersion:
         """Add the rows of ``df`` to ``name`` with no key check.  Creates the
@@ -122,6 +142,7 @@ class TableStore:
         if batch is not None and head is not None and batch in head.batches:
             return head
         df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         batches = ([] if head is None else list(head.batches)) + ([batch] if batch is not None else [])
         paths = [path] if head is None else head.paths + [path]
         return self._commit(name, version, paths, batches)

@@ -147,3 +147,17 @@ def test_batch_appends_happen_once(spark, store):
     store.append("p", three_rows(spark), batch="b1")
     store.append("p", three_rows(spark), batch="b2")
     assert store.read("p").count() == 6
+
+
+def test_replace_retires_only_its_own_data(spark, store, tmp_path):
+    import os
+
+    first = store.write("t", three_rows(spark))
+    store.write("t", three_rows(spark).where(F.col("k") > 1), retire_previous=True)
+    assert not os.path.exists(first.paths[0])
+    assert store.read("t").count() == 2
+    # A second store object over the same folder did not write the current data.
+    other = TableStore(spark, store.root)
+    kept = other.current("t").paths[0]
+    other.write("t", three_rows(spark), retire_previous=True)
+    assert os.path.exists(kept)

@@ -24,10 +24,6 @@ ISO_START_PATTERN = (
 )
 
 
-# The offset at the end of a validated start time, if any.
-_OFFSET_PATTERN = r"[+-][0-9]{2}(?::[0-9]{2})?$"
-
-
 def _part(text: Column, pos: int, length: int) -> Column:
     return F.substring(text, pos, length).cast("int")
 
@@ -35,24 +31,25 @@ def _part(text: Column, pos: int, length: int) -> Column:
 def start_epoch_seconds(text: Column) -> Column:
     """Whole UTC epoch seconds of an ISO start time, or NULL if unreadable.
 
-    The text is validated by one regular expression; the date and time
-    parts of valid text sit at fixed positions and are read with
-    ``substring``, and the offset, whose position depends on the optional
-    seconds and fraction, with one more match.  Two regular-expression
-    passes per row, the rest plain arithmetic.
+    The text is validated by one regular expression.  In valid text the date
+    and time parts sit at fixed positions, and the offset, if any, starts at
+    the first sign after the minutes; all are read with ``substring`` and
+    ``locate``, so each row costs one regular-expression match.
     """
     matches = text.rlike(ISO_START_PATTERN)
     has_seconds = F.substring(text, 17, 1) == ":"
     second = F.when(has_seconds, _part(text, 18, 2)).otherwise(F.lit(0))
-    offset = F.regexp_extract(text, _OFFSET_PATTERN, 0)
-    has_offset = offset != ""
-    offset_hours = F.when(has_offset, _part(offset, 2, 2)).otherwise(F.lit(0))
-    offset_minutes = F.when(F.length(offset) == 6, _part(offset, 5, 2)).otherwise(F.lit(0))
+    sign_at = F.greatest(F.locate("+", text, 17), F.locate("-", text, 17))
+    has_offset = sign_at > 0
+    offset_hours = F.when(has_offset, F.substring(text, sign_at + 1, 2).cast("int")).otherwise(F.lit(0))
+    offset_minutes = F.when(
+        has_offset & (F.length(text) == sign_at + 5), F.substring(text, sign_at + 4, 2).cast("int")
+    ).otherwise(F.lit(0))
     local = F.try_make_timestamp(
         _part(text, 1, 4), _part(text, 6, 2), _part(text, 9, 2), _part(text, 12, 2), _part(text, 15, 2), second, F.lit("UTC")
     )
     shift = offset_hours * 3600 + offset_minutes * 60
-    signed = F.when(F.substring(offset, 1, 1) == "-", -shift).otherwise(shift)
+    signed = F.when(F.substring(text, sign_at, 1) == "-", -shift).otherwise(shift)
     valid = matches & (second < 60) & (offset_hours < 24) & (offset_minutes < 60)
     return F.when(valid, F.unix_seconds(local) - signed)
 

@@ -76,6 +76,10 @@ def test_quarter_hour_hand_worked_cases(spark):
         ("", None),
         (None, None),
         ("2022-06-01 08:00:60", None),
+        ("not a time at all - really", None),
+        ("2022-06-01 08:00-ab:cd", None),
+        ("2022-06-01 08:00+2", None),
+        ("2022-06-01 08:00:00Z", None),
     ],
 )
 def test_start_time_parsing(spark, text, expected):

@@ -20,3 +20,13 @@ def daily_count_quantiles(df: DataFrame, quantiles=(0.5, 0.95), accuracy: int =
     )
     names = [f"p{int(round(p * 100))}" for p in quantiles]
     return q.select("cam_id", "observed", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def weekday_profile(df: DataFrame) -> DataFrame:
+    """Per known camera and ISO weekday (1 = Monday): the number of observed
+    counts and their mean.  NULL counts and absent days are left out."""
+    observed = df.where(F.col("cam_id").isNotNull() & F.col("count_num").isNotNull())
+    weekday = ((F.dayofweek("count_date") + 5) % 7 + 1).cast("int")
+    return observed.groupBy("cam_id", weekday.alias("weekday")).agg(
+        F.count(F.lit(1)).alias("days"), F.avg("count_num").alias("mean_count")
+    )

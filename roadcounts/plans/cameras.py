@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcounts.operators import impute, reshape
-from roadcounts.operators.camera_stats import daily_count_quantiles
+from roadcounts.operators.camera_stats import daily_count_quantiles, weekday_profile
 from roadcounts.session import new_work_dir
 from roadcounts.sources.store import TableStore
 from roadcounts.sources.tables import csv_export, read_table
@@ -151,3 +151,8 @@ def write_camera_csv(spark: SparkSession, tables_dir: str, path: str, label_styl
     wide = reshape.export_wide(_cams(spark, tables_dir), label_style=label_style)
     csv_export(wide, path, key="cam_id")
     return spark.read.option("header", True).option("escape", '"').csv(path)
+
+
+def camera_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean observed daily count of each camera per weekday."""
+    return weekday_profile(_cams(spark, tables_dir))

@@ -141,3 +141,9 @@ SELECT column_name AS label, CAST(strptime(column_name, 'x%Y_%m_%d') AS DATE) AS
 FROM (DESCRIBE camera_wide) d
 WHERE column_name NOT IN ('WKT', 'traffic_source', 'traffic_camera', 'camera_road')
 """
+
+CAMERA_WEEKDAY_PROFILE = """
+SELECT cam_id, CAST(isodow(count_date) AS INT) AS weekday, count(*) AS days, avg(count_num) AS mean_count
+FROM cam_counts WHERE cam_id IS NOT NULL AND count_num IS NOT NULL
+GROUP BY cam_id, isodow(count_date)
+"""

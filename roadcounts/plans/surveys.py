@@ -108,3 +108,9 @@ def metadata_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surveys.key_violations(
         read_table(spark, tables_dir, "metadata_updates"), read_table(spark, tables_dir, "count_metadata"), "_id"
     )
+
+
+def survey_time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey, its first and last quarter hour and the quarter hours in
+    between that have no interval row."""
+    return intervals.survey_time_coverage(_raw(spark, tables_dir), 15)

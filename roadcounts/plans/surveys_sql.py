@@ -152,3 +152,10 @@ UNION ALL
 SELECT 'already_present', _id, count(*) FROM metadata_updates
 WHERE _id IN (SELECT _id FROM count_metadata) GROUP BY _id
 """
+
+SURVEY_TIME_COVERAGE = f"""
+SELECT count_id, min(b) AS first_interval, max(b) AS last_interval, count(DISTINCT b) AS buckets,
+       coalesce(CAST(datediff('minute', min(b), max(b)) / 15 + 1 AS BIGINT) - count(DISTINCT b), 0) AS missing_buckets
+FROM (SELECT count_id, {quarter_of(utc_start('time_start'))} AS b FROM raw_data) r
+GROUP BY count_id
+"""

@@ -27,6 +27,7 @@ REPORTS = [
     ("survey_row_quality", "SURVEY_ROW_QUALITY"),
     ("repeated_raw_rows", "REPEATED_RAW_ROWS"),
     ("metadata_key_violations", "METADATA_KEY_VIOLATIONS"),
+    ("survey_time_coverage", "SURVEY_TIME_COVERAGE"),
 ]
 
 

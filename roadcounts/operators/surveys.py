@@ -162,3 +162,35 @@ def key_violations(batch: DataFrame, target: DataFrame, key: str = "_id") -> Dat
     target_keys = target.select(key).where(F.col(key).isNotNull())
     already = present.join(target_keys, key, "left_semi").select(F.lit("already_present").alias("problem"), key, "rows")
     return null_key.unionByName(repeated).unionByName(already)
+
+
+def normalised_name(name) -> F.Column:
+    """An intersection name with case, padding and runs of spaces ignored."""
+    return F.upper(F.trim(F.regexp_replace(name, r"\s+", " ")))
+
+
+def location_name_variants(raw: DataFrame, metadata: DataFrame, locations: DataFrame) -> DataFrame:
+    """Intersections whose name is written in more than one way.
+
+    ``(location_id, spellings, forms, rows)``: the number of distinct exact
+    spellings of the name across the interval rows, the survey metadata and
+    the location table; the number of distinct forms once case, padding and
+    spacing are ignored (more than one means a genuinely different name,
+    such as a renamed intersection); and the rows carrying a name.  Each
+    table is first reduced to its distinct ``(location_id, location)``
+    pairs with their row counts, so the union that is grouped is small.
+    """
+    def pairs(df: DataFrame) -> DataFrame:
+        return (
+            df.where(F.col("location").isNotNull())
+            .groupBy("location_id", "location")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+
+    names = pairs(raw).unionByName(pairs(metadata)).unionByName(pairs(locations))
+    per_id = names.groupBy("location_id").agg(
+        F.countDistinct("location").alias("spellings"),
+        F.countDistinct(normalised_name(F.col("location"))).alias("forms"),
+        F.sum("n").alias("rows"),
+    )
+    return per_id.where(F.col("spellings") > 1)

@@ -114,3 +114,12 @@ def survey_time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per survey, its first and last quarter hour and the quarter hours in
     between that have no interval row."""
     return intervals.survey_time_coverage(_raw(spark, tables_dir), 15)
+
+
+def location_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intersections whose name is spelt differently across the survey tables."""
+    return surveys.location_name_variants(
+        _raw(spark, tables_dir),
+        read_table(spark, tables_dir, "count_metadata"),
+        read_table(spark, tables_dir, "locations"),
+    )

@@ -159,3 +159,15 @@ SELECT count_id, min(b) AS first_interval, max(b) AS last_interval, count(DISTIN
 FROM (SELECT count_id, {quarter_of(utc_start('time_start'))} AS b FROM raw_data) r
 GROUP BY count_id
 """
+
+LOCATION_NAME_VARIANTS = """
+WITH names AS (
+  SELECT location_id, location FROM raw_data WHERE location IS NOT NULL
+  UNION ALL SELECT location_id, location FROM count_metadata WHERE location IS NOT NULL
+  UNION ALL SELECT location_id, location FROM locations WHERE location IS NOT NULL
+)
+SELECT location_id, count(DISTINCT location) AS spellings,
+       count(DISTINCT upper(trim(regexp_replace(location, '\\s+', ' ', 'g')))) AS forms,
+       count(*) AS rows
+FROM names GROUP BY location_id HAVING count(DISTINCT location) > 1
+"""

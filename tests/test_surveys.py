@@ -28,6 +28,7 @@ REPORTS = [
     ("repeated_raw_rows", "REPEATED_RAW_ROWS"),
     ("metadata_key_violations", "METADATA_KEY_VIOLATIONS"),
     ("survey_time_coverage", "SURVEY_TIME_COVERAGE"),
+    ("location_name_variants", "LOCATION_NAME_VARIANTS"),
 ]
 
 

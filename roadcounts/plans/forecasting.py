@@ -189,3 +189,23 @@ def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     kept = m.weights.where(~(F.col("node_id").isNull() & F.col("name").isin("head_w", "head_b")))
     return kept.unionByName(fitted)
+
+
+def forecast_by_road(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per road, target day and horizon step: how many cameras were
+    forecast, their mean prediction, and the mean observed count of those
+    that have one.  A camera's road is that of its row on the target day;
+    days without a row are left out."""
+    predicted = forecast_next_two_days(spark, tables_dir)
+    rows = read_table(spark, tables_dir, "cam_counts").where(F.col("cam_id").isNotNull())
+    joined = predicted.join(
+        rows.select(
+            F.col("cam_id").alias("node_id"), F.col("count_date").alias("target_date"), "cam_road", "count_num"
+        ),
+        ["node_id", "target_date"],
+    )
+    return joined.groupBy("cam_road", "target_date", "step").agg(
+        F.count(F.lit(1)).alias("cameras"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg("count_num").alias("mean_observed"),
+    )

@@ -257,3 +257,25 @@ def test_forecast_jobs_run_on_the_tables(spark, sf0001):
     assert len(last) == windows["nodes"] * 2
     errors = forecasting.forecast_backtest_error(spark, sf0001).collect()
     assert errors and all(r["mae"] >= 0 for r in errors)
+
+
+def test_forecast_by_road_matches_a_direct_grouping(spark, sf0001):
+    got = {(r[0], r[1], r[2]): tuple(r[3:]) for r in forecasting.forecast_by_road(spark, sf0001).collect()}
+    predictions = forecasting.forecast_next_two_days(spark, sf0001).collect()
+    rows = {
+        (r["cam_id"], r["count_date"]): (r["cam_road"], r["count_num"])
+        for r in spark.read.parquet(f"{sf0001}/cam_counts.parquet").where(F.col("cam_id").isNotNull()).collect()
+    }
+    groups = {}
+    for p in predictions:
+        if (p["node_id"], p["target_date"]) not in rows:
+            continue
+        road, observed = rows[(p["node_id"], p["target_date"])]
+        groups.setdefault((road, p["target_date"], p["step"]), []).append((p["prediction"], observed))
+    assert set(got) == set(groups)
+    for key, members in groups.items():
+        counts = [o for _, o in members if o is not None]
+        cameras, mean_prediction, mean_observed = got[key]
+        assert cameras == len(members)
+        assert mean_prediction == pytest.approx(sum(p for p, _ in members) / len(members))
+        assert mean_observed == (pytest.approx(sum(counts) / len(counts)) if counts else None)

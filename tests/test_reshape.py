@@ -135,3 +135,15 @@ def test_wide_csv_round_trip(spark, sf0001, tmp_path):
     got = {(r[0], r[1], r[2]) for r in long.collect() if r[2] is not None}
     want = {(r[0], r[1], r[2]) for r in source.select("cam_id", "count_date", "count_num").collect() if r[2] is not None}
     assert got == want
+
+
+def test_pivot_rejects_repeated_cells_whatever_the_map_policy(spark):
+    long = spark.createDataFrame(
+        [("a", 1.0, 1.0, "R", date(2021, 1, 1), 1), ("a", 1.0, 1.0, "R", date(2021, 1, 1), 2)], CAM_COUNTS_SCHEMA
+    )
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    try:
+        with pytest.raises(FAILURES, match="repeat"):
+            reshape.pivot_counts(long).collect()
+    finally:
+        spark.conf.set("spark.sql.mapKeyDedupPolicy", "EXCEPTION")

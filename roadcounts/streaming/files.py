@@ -103,16 +103,26 @@ def quarter_hour_partials(
     to its bucket's partial in the batch it arrives in.
     """
     rows = _parquet_stream(spark, source, schema, files_per_batch)
-    query_id = checkpoint.rstrip("/")
+    write_partial = partial_writer(store, name, checkpoint.rstrip("/"), prefix, minutes)
+    writer = rows.writeStream.foreachBatch(write_partial).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True
+    )
+    return run_available(writer.start())
+
+
+def partial_writer(store: TableStore, name: str, query_id: str, prefix: str = "2022", minutes: int = 15):
+    """The micro-batch function of :func:`quarter_hour_partials`.
+
+    A micro-batch that is delivered again after a restart carries the same
+    id; its partial totals are then already recorded and are not added a
+    second time.
+    """
 
     def write_partial(batch: DataFrame, batch_id: int) -> None:
         totals = intervals.interval_totals(batch, prefix, minutes)
         store.append(name, totals, batch=f"{query_id}#{batch_id}")
 
-    writer = rows.writeStream.foreachBatch(write_partial).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    )
-    return run_available(writer.start())
+    return write_partial
 
 
 def publish_quarter_hours(

@@ -169,7 +169,9 @@ def fill_to_fixpoint(df: DataFrame, rules=ALL_RULES, max_passes: int = 10000, ke
     current = current.checkpoint(eager=True)
     pass_no = 1
     while pass_no < max_passes:
-        moving = _moving_cameras(current, key, pass_no)
+        # The moving set is checkpointed so that one aggregation serves both
+        # the stop test and the pass.
+        moving = _moving_cameras(current, key, pass_no).checkpoint(eager=True)
         if moving.isEmpty():
             break
         pass_no += 1

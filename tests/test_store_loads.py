@@ -161,3 +161,15 @@ def test_replace_retires_only_its_own_data(spark, store, tmp_path):
     kept = other.current("t").paths[0]
     other.write("t", three_rows(spark), retire_previous=True)
     assert os.path.exists(kept)
+
+
+def test_prefix_filter_prunes_year_partitions(spark, sf001, store):
+    from roadcounts.operators import intervals
+
+    loads.store_raw_data_by_year(spark, sf001, store)
+    stored = store.read("raw_data")
+    totals = intervals.interval_totals(stored, "2022")
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(isnull(count_year" in plan
+    direct = intervals.interval_totals(spark.read.parquet(f"{sf001}/raw_data.parquet"), "2022")
+    assert sorted(map(tuple, totals.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)

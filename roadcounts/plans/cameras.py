@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadcounts.operators import impute, reshape
 from roadcounts.operators.camera_stats import daily_count_quantiles, weekday_profile
@@ -156,3 +157,37 @@ def write_camera_csv(spark: SparkSession, tables_dir: str, path: str, label_styl
 def camera_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean observed daily count of each camera per weekday."""
     return weekday_profile(_cams(spark, tables_dir))
+
+
+def fill_incremental(
+    store: TableStore,
+    batch: DataFrame,
+    batch_id: str,
+    observed: str = "cam_counts_observed",
+    filled: str = "cam_counts_filled",
+) -> DataFrame:
+    """Add a batch of camera-day rows and keep the gap-filled table current.
+
+    A camera's filled values depend only on that camera's own rows, so only
+    the cameras the batch touches are filled again, over all their stored
+    observed rows; every other camera's filled rows are carried over.  The
+    result equals a full gap fill of all rows received so far.  A batch id
+    already applied is skipped, so a rerun after a stop changes nothing.
+    """
+    head = store.current(filled)
+    if head is not None and batch_id in head.batches:
+        return store.read(filled)
+    store.append(observed, batch, batch=batch_id)
+    rows = store.read(observed)
+    touched = batch.where(F.col("cam_id").isNotNull()).select("cam_id").distinct()
+    refilled = impute.fill_gaps(rows.join(touched, "cam_id", "left_semi"))
+    no_camera = impute.fill_gaps(batch.where(F.col("cam_id").isNull()))
+    if head is None:
+        result = refilled.unionByName(no_camera)
+        batches = [batch_id]
+    else:
+        kept = store.read(filled).join(touched, "cam_id", "left_anti")
+        result = kept.unionByName(refilled).unionByName(no_camera)
+        batches = head.batches + [batch_id]
+    store.write(filled, result, batches=batches, retire_previous=True)
+    return store.read(filled)

@@ -213,3 +213,22 @@ def test_one_shuffle_for_all_donors(spark, sf001):
     assert plan.count("Exchange") == 1
     assert plan.count("Window [") == 1
     assert "Python" not in plan
+
+
+def test_incremental_fill_equals_a_full_fill(spark):
+    from roadcounts.plans import cameras as camera_plans
+    from roadcounts.session import new_work_dir
+    from roadcounts.sources.store import TableStore
+
+    rows = random_rows(11, cameras=2, days=500)
+    df = spark.createDataFrame([(c, 1.0, 2.0, "R", day, n) for c, day, n in rows], CAM_COUNTS_SCHEMA)
+    cut = d("2020-03-01")
+    store = TableStore(spark, new_work_dir(spark, "incremental-test"))
+    camera_plans.fill_incremental(store, df.where(df.count_date < cut), "one")
+    # The second batch holds only camera c0's later days; c1 must be carried over.
+    later = df.where((df.count_date >= cut) & (df.cam_id == "c0"))
+    got = camera_plans.fill_incremental(store, later, "two")
+    camera_plans.fill_incremental(store, later, "two")
+    expected = impute.fill_gaps(df.where((df.count_date < cut) | (df.cam_id == "c0")))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+    assert store.read("cam_counts_filled").count() == expected.count()

@@ -134,6 +134,7 @@ def brute_fixpoint(rows):
 
 
 def random_rows(seed: int, cameras=3, days=900, outage=None):
+    """Made-up camera rows: random counts, zeros, NULLs and absent days."""
     import random
 
     rng = random.Random(seed)

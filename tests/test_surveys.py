@@ -54,6 +54,7 @@ def test_report_order(spark, sf001):
 
 
 def test_ranking_ties_go_to_the_smaller_id(spark):
+    # Made-up surveys and locations: ids 9 and 10 tie, 9 has two location rows.
     meta = spark.createDataFrame([(9,), (9,), (10,), (10,), (11,), (11,), (11,)], "location_id BIGINT")
     locs = spark.createDataFrame(
         [(2, 9, "NINE", -79.0, 43.0), (1, 9, "NINE OLD", -79.0, 43.0)], "_id BIGINT, location_id BIGINT, location STRING, lng DOUBLE, lat DOUBLE"

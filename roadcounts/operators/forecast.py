@@ -154,6 +154,9 @@ def temporal_features(
         if tensors.empty:
             raise ValueError(f"camera {node} has no encoder weights")
         t = {name: np.asarray(values, dtype=float) for name, values in zip(tensors["name"], tensors["values"])}
+        lacking = [f"{layer}.{n}" for layer in LAYERS for n in LAYER_TENSORS if f"{layer}.{n}" not in t]
+        if lacking:
+            raise ValueError(f"camera {node} lacks encoder weights {', '.join(lacking)}")
         x = np.stack(windows["x"].to_numpy()).astype(float)
         idx = windows["sample_idx"].to_numpy()
         h = encode_windows(x, t, fc_w, fc_b, n_heads, _batch_groups(idx, batch_size))

@@ -279,3 +279,12 @@ def test_forecast_by_road_matches_a_direct_grouping(spark, sf0001):
         assert cameras == len(members)
         assert mean_prediction == pytest.approx(sum(p for p, _ in members) / len(members))
         assert mean_observed == (pytest.approx(sum(counts) / len(counts)) if counts else None)
+
+
+def test_a_camera_with_incomplete_weights_fails(spark, model):
+    cams, weights, _, _ = model
+    shared = forecast.shared_weights(weights)
+    windows = samples.sliding_samples(cams, missing_as=0.0)
+    partial = weights.where(~((F.col("node_id") == "n1") & (F.col("name") == "l1.ff2_w")))
+    with pytest.raises(Exception, match="lacks encoder weights l1.ff2_w"):
+        forecast.temporal_features(windows, partial, shared, HEADS, 1).collect()

@@ -147,3 +147,14 @@ def test_pivot_rejects_repeated_cells_whatever_the_map_policy(spark):
             reshape.pivot_counts(long).collect()
     finally:
         spark.conf.set("spark.sql.mapKeyDedupPolicy", "EXCEPTION")
+
+
+def test_drop_and_rename_columns(spark):
+    wide = wide_frame(spark)
+    kept = reshape.drop_columns(wide, ["WKT", "traffic_source"])
+    assert "WKT" not in kept.columns and "traffic_camera" in kept.columns
+    with pytest.raises(ValueError, match="absent"):
+        reshape.drop_columns(wide, ["no_such_column"])
+    renamed = reshape.project_rename(wide, {"traffic_camera": "cam_id", "camera_road": "cam_road"})
+    assert renamed.columns == ["cam_id", "cam_road"]
+    assert {tuple(r) for r in renamed.collect()} == {("c1", " Main St "), ("c2", "MAIN ST")}

@@ -101,9 +101,14 @@ _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
 def relative_path(file_path, folder: str):
-    """The part of a file URI below ``folder`` (scheme and authority ignored)."""
+    """The part of a file URI below ``folder`` (scheme and authority ignored).
+
+    File URIs escape characters such as spaces and ``%``; they are decoded,
+    keeping a literal ``+`` as it is, so the result is the path as written.
+    """
     root = re.sub(_SCHEME, "", folder).rstrip("/") + "/"
-    path = F.regexp_replace(file_path, _SCHEME, "")
+    escaped = F.regexp_replace(F.regexp_replace(file_path, _SCHEME, ""), r"\+", "%2B")
+    path = F.url_decode(escaped)
     return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
 
 

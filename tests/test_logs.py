@@ -80,3 +80,11 @@ def test_log_folder_is_read_whole(spark, tmp_path):
 )
 def test_matches_reference_sql(spark, sf001, query, sql):
     assert_same_rows(getattr(log_plans, query)(spark, sf001), sf001, getattr(logs_sql, sql))
+
+
+def test_run_names_keep_special_characters(spark, tmp_path):
+    folder = tmp_path / "logs 100%+"
+    (folder / "runs" / "x y+z").mkdir(parents=True)
+    (folder / "runs" / "x y+z" / "tr é.txt").write_bytes(b"lr = 1")
+    runs = [r["run"] for r in text_scan(spark, str(folder)).collect()]
+    assert runs == ["runs/x y+z/tr é.txt"]

@@ -6,7 +6,7 @@ on object stores.  Each table is therefore a folder of immutable data
 folders plus one small commit record per version::
 
     <root>/<name>/v000001-<id>/...   data written by one job
-    <root>/<name>/_commits/000001    JSON: version, data folders, merged batches
+    <root>/<name>/_commits/000001-<id> JSON: version, data folders, merged batches
 
 A write goes to a new data folder first; only when Spark has committed the
 whole job is the commit record created.  Readers take the newest committed
@@ -17,7 +17,8 @@ starts a version that lists the previous folders plus the new one, so
 nothing stored is rewritten.  Superseded data folders stay on disk until an
 operator removes them, and so do folders of writes that failed before their
 commit (each attempt writes to a folder with a unique suffix, so a retry
-never collides with a failed attempt).  The record also carries the ids of
+never collides with a failed attempt; the same holds for commit records, and
+a record whose write did not complete holds no rows and is ignored).  The record also carries the ids of
 the batches merged or appended into the table, which makes merges and
 appends idempotent across restarts.  The store assumes one writer per table.
 """
@@ -82,7 +83,7 @@ class TableStore:
             self.spark.createDataFrame([(record,)], "value STRING")
             .coalesce(1)
             .write.mode("errorifexists")
-            .text(f"{self._table_dir(name)}/_commits/{version:06d}")
+            .text(f"{self._table_dir(name)}/_commits/{version:06d}-{uuid.uuid4().hex[:12]}")
         )
         return TableVersion(version, paths, batches)
 

@@ -93,9 +93,14 @@ def sliding_windows(series: DataFrame, days: int, window: int = WINDOW_DAYS, hor
 
 
 def last_windows(series: DataFrame, days: int, window: int = WINDOW_DAYS) -> DataFrame:
-    """``(sample_idx, node_id, x)``: the last ``window`` calendar days of each node."""
+    """``(sample_idx, node_id, x)``: the last ``window`` calendar days of each node.
+
+    The series is dense, so only its last ``window`` days are kept before the
+    window runs; earlier days never reach the sort.
+    """
     w = Window.partitionBy("node_id").orderBy("day_idx")
-    out = series.select("node_id", "day_idx", _window_values(w, 0, window - 1).alias("x"))
+    tail = series.where(F.col("day_idx") >= days - window)
+    out = tail.select("node_id", "day_idx", _window_values(w, 0, window - 1).alias("x"))
     return out.where(F.col("day_idx") == days - window).select(
         F.col("day_idx").cast("long").alias("sample_idx"), "node_id", "x"
     )

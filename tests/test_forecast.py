@@ -288,3 +288,11 @@ def test_a_camera_with_incomplete_weights_fails(spark, model):
     partial = weights.where(~((F.col("node_id") == "n1") & (F.col("name") == "l1.ff2_w")))
     with pytest.raises(Exception, match="lacks encoder weights l1.ff2_w"):
         forecast.temporal_features(windows, partial, shared, HEADS, 1).collect()
+
+
+def test_last_windows_hold_the_last_days(spark):
+    df = cam_rows(spark, [1, 2, 3, None, 5, 6])
+    lo, hi = samples.calendar_bounds(df)
+    series = samples.dense_series(df, F.col("count_num"), lo, 6, missing_as=0.0)
+    got = [tuple(r) for r in samples.last_windows(series, 6, window=3).collect()]
+    assert got == [(3, "a", [0.0, 5.0, 6.0])]

@@ -2,9 +2,9 @@
 
 The series behind every model job is the gap-filled camera table on one
 shared calendar, with a NULL or absent day counted as 0.  Intermediate
-results that later stages read more than once (samples, temporal features)
-are cut from their lineage with reliable checkpoints in the shared
-checkpoint folder, so the expensive window and Python stages run once and a
+results that later stages read more than once (temporal features, and the
+windows when the head is fitted) are cut from their lineage with reliable
+checkpoints in the shared checkpoint folder, so the expensive window and Python stages run once and a
 lost executor does not send the job back to the beginning.
 """
 
@@ -33,6 +33,7 @@ class ModelInputs:
     weights: DataFrame
     edges: DataFrame
     shared: dict
+    nodes: DataFrame
 
 
 def model_inputs(spark: SparkSession, tables_dir: str) -> ModelInputs:
@@ -45,7 +46,10 @@ def model_inputs(spark: SparkSession, tables_dir: str) -> ModelInputs:
         filled = impute.fill_gaps(cams)
         series = samples.dense_series(filled, F.col("count_num"), start, days, missing_as=0.0)
     weights = read_table(spark, tables_dir, "model_weights")
-    return ModelInputs(start, days, series, weights, read_table(spark, tables_dir, "sensor_edges"), forecast.shared_weights(weights))
+    # Every known camera has a row on each calendar day of the dense series.
+    nodes = cams.where(F.col("cam_id").isNotNull()).select(F.col("cam_id").alias("node_id")).distinct()
+    edges = read_table(spark, tables_dir, "sensor_edges")
+    return ModelInputs(start, days, series, weights, edges, forecast.shared_weights(weights), nodes)
 
 
 def _empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -79,8 +83,10 @@ def _features(m: ModelInputs, windows: DataFrame, batch_size: int = 1) -> DataFr
     return _checkpoint(forecast.temporal_features(windows, m.weights, m.shared, N_HEADS, batch_size))
 
 
-def _windows(m: ModelInputs) -> DataFrame:
-    return _checkpoint(samples.sliding_windows(m.series, m.days))
+def _windows(m: ModelInputs, reused: bool = False) -> DataFrame:
+    """The model windows; checkpointed only when a job reads them twice."""
+    windows = samples.sliding_windows(m.series, m.days)
+    return _checkpoint(windows) if reused else windows
 
 
 def temporal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,8 +98,7 @@ def temporal_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mixed(m: ModelInputs, windows: DataFrame, batch_size: int = 1) -> DataFrame:
-    nodes = windows.select("node_id").distinct()
-    return forecast.graph_attention(_features(m, windows, batch_size), m.edges, m.shared, nodes)
+    return forecast.graph_attention(_features(m, windows, batch_size), m.edges, m.shared, m.nodes)
 
 
 def graph_attention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +147,7 @@ def forecast_after_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model_inputs(spark, tables_dir)
     if m.days < samples.WINDOW_DAYS:
         return _empty(spark, "node_id STRING, step INT, target_date DATE, prediction DOUBLE")
-    last = _checkpoint(samples.last_windows(m.series, m.days))
+    last = samples.last_windows(m.series, m.days)
     predicted = forecast.linear_head(_mixed(m, last), m.shared)
     end = F.date_add(F.lit(m.start), m.days - 1)
     return predicted.select("node_id", "step", F.date_add(end, F.col("step")).alias("target_date"), "prediction")
@@ -176,7 +181,7 @@ def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = model_inputs(spark, tables_dir)
     if m.days < samples.WINDOW_DAYS + samples.HORIZON_DAYS:
         return m.weights
-    windows = _windows(m)
+    windows = _windows(m, reused=True)
     k = m.shared["head_w"].shape[1]
     steps = m.shared["head_w"].shape[0]
     head_w, head_b = forecast.fit_head(_mixed(m, windows), windows, k, steps)

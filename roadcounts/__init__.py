@@ -17,6 +17,9 @@ Subpackages:
 * ``plans``    -- jobs of ``(spark, tables_dir)`` that read the project's
   tables and run one report or load end to end.
 * ``streaming`` -- Structured Streaming jobs for files that arrive over time.
+
+``python -m roadcounts --list`` lists the jobs; ``python -m roadcounts JOB
+TABLES_DIR --out PATH`` runs one and writes its result as Parquet.
 """
 
 __version__ = "0.1.0"

@@ -123,3 +123,8 @@ def location_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "count_metadata"),
         read_table(spark, tables_dir, "locations"),
     )
+
+
+def peak_hour_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per survey, the busiest hour and how peaked traffic is within it."""
+    return intervals.peak_hour_factor(_raw(spark, tables_dir))

@@ -171,3 +171,19 @@ SELECT location_id, count(DISTINCT location) AS spellings,
        count(*) AS rows
 FROM names GROUP BY location_id HAVING count(DISTINCT location) > 1
 """
+
+PEAK_HOUR_FACTOR = f"""
+WITH q AS (
+  SELECT count_id, {quarter_of(utc_start('time_start'))} AS q, CAST(sum({VEHICLE_SUM}) AS BIGINT) AS volume
+  FROM raw_data WHERE {utc_start('time_start')} IS NOT NULL AND ({VEHICLE_SUM}) IS NOT NULL
+  GROUP BY 1, 2
+), spans AS (
+  SELECT a.count_id, a.q, CAST(sum(b.volume) AS BIGINT) AS hour, max(b.volume) AS top
+  FROM q a JOIN q b ON a.count_id = b.count_id AND b.q >= a.q AND b.q <= a.q + INTERVAL 45 MINUTE
+  GROUP BY 1, 2
+)
+SELECT count_id, q AS peak_hour_start, hour AS peak_hour_volume, top AS peak_quarter_volume,
+       CASE WHEN top > 0 THEN hour / (4.0 * top) END AS phf
+FROM (SELECT *, row_number() OVER (PARTITION BY count_id ORDER BY hour DESC, q) AS rn FROM spans) s
+WHERE rn = 1
+"""

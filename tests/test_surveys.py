@@ -29,6 +29,7 @@ REPORTS = [
     ("metadata_key_violations", "METADATA_KEY_VIOLATIONS"),
     ("survey_time_coverage", "SURVEY_TIME_COVERAGE"),
     ("location_name_variants", "LOCATION_NAME_VARIANTS"),
+    ("peak_hour_factor", "PEAK_HOUR_FACTOR"),
 ]
 
 

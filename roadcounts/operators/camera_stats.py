@@ -30,3 +30,26 @@ def weekday_profile(df: DataFrame) -> DataFrame:
     return observed.groupBy("cam_id", weekday.alias("weekday")).agg(
         F.count(F.lit(1)).alias("days"), F.avg("count_num").alias("mean_count")
     )
+
+
+def anomaly_days(df: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Observed camera days far from that camera's usual count for the weekday.
+
+    For each known camera and ISO weekday, the mean and population standard
+    deviation of its observed counts are computed by one grouped aggregation
+    and joined back to the observed rows (one row per camera and weekday on
+    the small side).  A day is reported when its count lies more than
+    ``threshold`` deviations from the mean: ``(cam_id, count_date,
+    count_num, weekday_mean, weekday_std, z)``.
+    """
+    observed = df.where(F.col("cam_id").isNotNull() & F.col("count_num").isNotNull()).withColumn(
+        "weekday", ((F.dayofweek("count_date") + 5) % 7 + 1).cast("int")
+    )
+    stats = observed.groupBy("cam_id", "weekday").agg(
+        F.avg("count_num").alias("weekday_mean"), F.stddev_pop("count_num").alias("weekday_std")
+    )
+    scored = observed.join(stats, ["cam_id", "weekday"]).where(F.col("weekday_std") > 0)
+    z = (F.col("count_num") - F.col("weekday_mean")) / F.col("weekday_std")
+    return scored.select("cam_id", "count_date", "count_num", "weekday_mean", "weekday_std", z.alias("z")).where(
+        F.abs(F.col("z")) > threshold
+    )

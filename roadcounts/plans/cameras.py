@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcounts.operators import impute, reshape
-from roadcounts.operators.camera_stats import daily_count_quantiles, weekday_profile
+from roadcounts.operators.camera_stats import anomaly_days, daily_count_quantiles, weekday_profile
 from roadcounts.session import new_work_dir
 from roadcounts.sources.store import TableStore
 from roadcounts.sources.tables import csv_export, read_table
@@ -191,3 +191,8 @@ def fill_incremental(
         batches = head.batches + [batch_id]
     store.write(filled, result, batches=batches, retire_previous=True)
     return store.read(filled)
+
+
+def camera_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed days more than three deviations from the camera's weekday mean."""
+    return anomaly_days(_cams(spark, tables_dir))

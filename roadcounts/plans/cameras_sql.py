@@ -147,3 +147,16 @@ SELECT cam_id, CAST(isodow(count_date) AS INT) AS weekday, count(*) AS days, avg
 FROM cam_counts WHERE cam_id IS NOT NULL AND count_num IS NOT NULL
 GROUP BY cam_id, isodow(count_date)
 """
+
+CAMERA_ANOMALY_DAYS = """
+WITH o AS (
+  SELECT cam_id, count_date, count_num, isodow(count_date) AS wd
+  FROM cam_counts WHERE cam_id IS NOT NULL AND count_num IS NOT NULL
+), s AS (
+  SELECT cam_id, wd, avg(count_num) AS m, stddev_pop(count_num) AS sd FROM o GROUP BY 1, 2
+)
+SELECT o.cam_id, o.count_date, o.count_num, s.m AS weekday_mean, s.sd AS weekday_std,
+       (o.count_num - s.m) / s.sd AS z
+FROM o JOIN s USING (cam_id, wd)
+WHERE s.sd > 0 AND abs((o.count_num - s.m) / s.sd) > 3.0
+"""

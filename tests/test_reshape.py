@@ -120,6 +120,7 @@ def test_date_labels_of_the_wide_file(spark, sf001):
         ("shift_year_dates", "SHIFT_YEAR_DATES"),
         ("parse_date_labels", "PARSE_DATE_LABELS"),
         ("camera_weekday_profile", "CAMERA_WEEKDAY_PROFILE"),
+        ("camera_anomaly_days", "CAMERA_ANOMALY_DAYS"),
     ],
 )
 def test_matches_reference_sql(spark, sf001, query, sql):

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm import chat, credentials, licences, personal_data, spans
+from roadcounts.session import shared_dir
+from llm import chat, credentials, jaccard, licences, personal_data, quality, spans
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -18,6 +19,12 @@ def document_licences(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "sentence_ids", "licences")
 
 
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """The measures of each document, and whether rules and perplexity keep it."""
+    judged = quality.with_quality(_table(spark, tables, "documents").select("doc_id", "text", "lang"))
+    return judged.select("doc_id", "quality.*")
+
+
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Counts, digest and positions of the personal data in each document."""
     documents = _table(spark, tables, "documents").select("doc_id", "text")
@@ -69,3 +76,9 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         spans.digest(F.col("loss")).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    shared_dir(spark)
+    return jaccard.with_groups(_table(spark, tables, "documents").select("doc_id", "text"))

@@ -7,8 +7,10 @@ shingles that are neighbours in both sets; so each set is indexed by the rare
 shingles of its prefix alone, and by pairs of neighbouring frequent shingles
 of a longer prefix.  Sets that share an index entry are compared exactly.
 
-Large groups aren't compared pair by pair: first every set with the smallest
-one under the same entry, then only sets that this left apart.
+Sets under one entry are gathered around the smallest of them, which near
+copies share for most entries.  Each such group is compared block by block,
+and a block pair returns only links enough to connect what agrees, so the
+number of rows never grows with the square of a group.
 """
 
 from __future__ import annotations
@@ -25,6 +27,9 @@ from llm.components import connected_components
 from llm.words import mix, shingle_sets, window_hashes
 
 TABLE_BITS = 20
+#: Sets that one block of a large group holds; two blocks are compared at a time.
+BLOCK_SETS = 256
+MATRIX_COLUMNS = 4096
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -45,14 +50,12 @@ def _bucket_counts(column: DataFrame, hashes_of: Callable[[pa.Array], Iterator[n
     return tables.treeReduce(np.add)
 
 
-def frequency_levels(counts: np.ndarray) -> np.ndarray:
-    """0 for buckets that hold no more than chance explains, then one more for each doubling beyond."""
-    mean = counts.mean()
-    above = np.maximum(counts - mean, 0) / (6 * np.sqrt(mean) + 6)
-    return np.where(above > 1, np.log2(np.maximum(above, 1)).astype(np.int64) + 1, 0).astype(np.uint8)
+def frequent_from(counts: np.ndarray) -> float:
+    """The count from which a bucket holds more than chance explains, so that its shingles are frequent."""
+    return counts.mean() + 6 * np.sqrt(counts.mean()) + 6
 
 
-def index_entries(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+def index_entries(shingles: np.ndarray, counts: np.ndarray, frequent_count: float, percent: int) -> np.ndarray:
     """The entries of one set; sets that agree by ``percent`` and differ share at least one.
 
     With ``n`` shingles, a partner lacks at most ``n * (100 - percent) / 100``
@@ -64,15 +67,18 @@ def index_entries(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.
     """
     n = len(shingles)
     missing, differing = n * (100 - percent) // 100, n * (100 - percent) // percent
-    level = levels[_bucket(shingles)]
-    rare, frequent = shingles[level == 0], shingles[level > 0]
-    frequent = frequent[np.argsort(level[level > 0], kind="stable")]
-    frequent = frequent[: max(0, missing + differing + 2 - len(rare))]
-    return np.concatenate([rare[: missing + 1], window_hashes(frequent, 2)])
+    count = counts[_bucket(shingles)]
+    order = np.argsort(count, kind="stable")
+    n_rare = int(np.count_nonzero(count < frequent_count))
+    rare = shingles[order[: min(n_rare, missing + 1)]]
+    frequent = shingles[order[n_rare : n_rare + max(0, missing + differing + 2 - n_rare)]]
+    return np.concatenate([rare, window_hashes(frequent, 2)])
 
 
-def _sets(levels: np.ndarray | None, text: Column, width: int, percent: int) -> Column:
-    """Each text's set: its hash and size, and with ``levels`` its entries once for each batch and set."""
+def _sets(counts: np.ndarray, text: Column, width: int, percent: int) -> Column:
+    """Each text's set: its hash and size, and its entries once for each batch and set."""
+
+    frequent_count = frequent_from(counts)
 
     @F.arrow_udf("struct<set:long,n:long,entries:array<long>>")
     def found(column: pa.Array) -> pa.Array:
@@ -82,7 +88,8 @@ def _sets(levels: np.ndarray | None, text: Column, width: int, percent: int) ->
             key = int(mix(np.sum(mix(shingles + np.uint64(n)), keepdims=True)).view(np.int64)[0]) if n else None
             keys.append(key)
             sizes.append(n)
-            entries.append(None if levels is None or key in seen or not n else index_entries(shingles, levels, percent))
+            known = key is None or key in seen
+            entries.append(None if known else index_entries(shingles, counts, frequent_count, percent))
             seen.add(key)
         flat = np.concatenate([np.zeros(0, np.uint64), *[e for e in entries if e is not None]]).view(np.int64)
         ends = np.cumsum([0, *[0 if e is None else len(e) for e in entries]])
@@ -112,16 +119,58 @@ def _shingles_of(df: DataFrame, text: str, width: int, wanted: np.ndarray) -> Da
     return df.select(text).mapInArrow(found, "set long, shingles array<long>")
 
 
-def _links(df: DataFrame, text: str, width: int, percent: int, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` of sets that agree by ``percent``."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+def agreeing(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each of some sets the first one that it is linked with, directly or through others."""
+    sizes = np.array([len(s) for s in sets])
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    column = (np.cumsum(shared) - 1)[place]
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[shared[place]], column[shared[place]]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for first in range(0, int(shared.sum()), MATRIX_COLUMNS):
+        a, b = np.searchsorted(column, [first, first + MATRIX_COLUMNS])
+        has = np.zeros((len(sets), MATRIX_COLUMNS), dtype=np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        common += has @ has.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(linked, True)
+    root = np.arange(len(sets))
+    while True:
+        least = np.where(linked, root[None, :], len(sets)).min(axis=1)
+        if (least == root).all():
+            return root
+        root = least
+
+
+def _links(df: DataFrame, text: str, width: int, percent: int, groups: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect the agreeing sets of each group (``first``, ``set``).
+
+    A large group is dealt into blocks, and every two blocks meet in a task.
+    """
+    sizes = groups.groupBy("first").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    block = F.pmod(F.xxhash64("set"), F.col("blocks"))
+    cells = groups.join(sizes, "first").withColumn("block", block)
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    cells = cells.select(
+        "set", "first", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
+    )
+
+    keys = groups.select("set").distinct()
     wanted = _bucket_counts(keys, lambda column: [column.to_numpy(zero_copy_only=False).view(np.uint64)]) > 0
-    sets = _shingles_of(df, text, width, wanted).join(keys, "set", "left_semi").dropDuplicates(["set"])
-    left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    agree = 100 * common >= percent * (F.size("x") + F.size("y") - common)
-    return pairs.join(left, "a").join(right, "b").where(agree).select("a", "b")
+    sets = _shingles_of(df, text, width, wanted).dropDuplicates(["set"])
+
+    def linked(cell: pa.Table) -> pa.Table:
+        names = cell["set"].to_numpy()
+        lists = cell["shingles"].combine_chunks()
+        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        root = agreeing([values[a:b] for a, b in zip(ends[:-1], ends[1:])], percent)
+        tied = root != np.arange(len(root))
+        return pa.table({"a": names[tied], "b": names[root[tied]]})
+
+    return cells.join(sets, "set").groupBy("first", "one", "two").applyInArrow(linked, "a long, b long")
 
 
 def with_groups(
@@ -135,30 +184,21 @@ def with_groups(
     words have one shingle.  Null texts and those without words have none and
     are linked with nothing.  Repeated rows each get a row.
     """
-    levels = frequency_levels(_bucket_counts(df.select(text), lambda column: shingle_sets(column, width)))
-    rows = df.select(F.col(key), _sets(levels, F.col(text), width, percent).alias("s"))
+    counts = _bucket_counts(df.select(text), lambda column: shingle_sets(column, width))
+    rows = df.select(F.col(key), _sets(counts, F.col(text), width, percent).alias("s"))
     rows = rows.select(key, "s.*").checkpoint()
 
     entry = Window.partitionBy("entry")
     index = rows.select("set", "n", F.explode("entries").alias("entry"))
     index = index.withColumns({"first": F.min("set").over(entry), "last": F.max("set").over(entry)})
-    index = index.where("first <> last").drop("last").distinct().checkpoint()
-
-    stars = index.where("set <> first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
-    links = _links(df, text, width, percent, stars).checkpoint()
-
-    roots = connected_components(links)
-    placed = index.join(roots, index["set"] == roots["node"], "left")
-    placed = placed.withColumn("root", F.coalesce("root", "set")).drop("node")
-    heads = roots.select(F.col("node").alias("first"), F.col("root").alias("first_root"))
-    placed = placed.join(heads, "first", "left").withColumn("first_root", F.coalesce("first_root", "first"))
-    apart = placed.where("root <> first_root").select("entry", F.col("set").alias("a"), F.col("n").alias("na"), F.col("root").alias("ra"))
-    close = F.expr(f"100 * least(n, na) >= {percent} * greatest(n, na)")
-    rest = placed.join(apart, "entry").where((F.col("root") != F.col("ra")) & close & (F.col("set") != F.col("first")))
-    rest = rest.select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).distinct().checkpoint()
-    links = links.unionByName(_links(df, text, width, percent, rest))
-
-    roots = connected_components(links)
+    index = index.where("first <> last").select("first", "set", "n").distinct()
+    # Only sets of nearly the same size can agree, so one without such a neighbour has no link here.
+    by_size = Window.partitionBy("first").orderBy("n")
+    near = F.expr(f"100 * smaller >= {percent} * n or 100 * n >= {percent} * larger")
+    index = index.withColumns({"smaller": F.lag("n").over(by_size), "larger": F.lead("n").over(by_size)})
+    index = index.where(near).select("first", "set").checkpoint()
+
+    roots = connected_components(_links(df, text, width, percent, index))
     rows = rows.select(key, "n", "set").join(roots, rows["set"] == roots["node"], "left")
     rows = rows.withColumn("group", F.coalesce("root", "set")).select(key, "n", "group")
     names = rows.where("group is not null").groupBy("group").agg(F.min(key).alias("component_id"))

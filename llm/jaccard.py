@@ -75,14 +75,35 @@ def index_entries(shingles: np.ndarray, counts: np.ndarray, frequent_count: floa
     return np.concatenate([rare, window_hashes(frequent, 2)])
 
 
+def class_marks(shingles: np.ndarray) -> bytes:
+    """One byte for each of 256 classes of shingles, which changes with the shingles that a set has of it."""
+    classes = (shingles & np.uint64(255)).astype(np.int64)
+    sums = np.bincount(classes, weights=((shingles >> np.uint64(8)) & np.uint64(255)).astype(float), minlength=256)
+    return (sums.astype(np.int64) & 255).astype(np.uint8).tobytes()
+
+
+def may_agree(marks: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set may agree with another one of these.
+
+    Every class whose bytes differ holds a shingle that only one of two sets
+    has, and agreeing sets have few of those.
+    """
+    out = np.zeros(len(sizes), dtype=bool)
+    for i in range(len(sizes)):
+        differing = np.maximum((marks[i] != marks).sum(axis=1), np.abs(sizes[i] - sizes))
+        near = (100 + percent) * differing <= (100 - percent) * (sizes[i] + sizes)
+        out[i] = near.sum() > 1
+    return out
+
+
 def _sets(counts: np.ndarray, text: Column, width: int, percent: int) -> Column:
     """Each text's set: its hash and size, and its entries once for each batch and set."""
 
     frequent_count = frequent_from(counts)
 
-    @F.arrow_udf("struct<set:long,n:long,entries:array<long>>")
+    @F.arrow_udf("struct<set:long,n:long,marks:binary,entries:array<long>>")
     def found(column: pa.Array) -> pa.Array:
-        keys, sizes, entries, seen = [], [], [], set()
+        keys, sizes, marks, entries, seen = [], [], [], [], set()
         for shingles in shingle_sets(column, width):
             n = len(shingles)
             key = int(mix(np.sum(mix(shingles + np.uint64(n)), keepdims=True)).view(np.int64)[0]) if n else None
@@ -90,11 +111,15 @@ def _sets(counts: np.ndarray, text: Column, width: int, percent: int) -> Column:
             sizes.append(n)
             known = key is None or key in seen
             entries.append(None if known else index_entries(shingles, counts, frequent_count, percent))
+            marks.append(None if known else class_marks(shingles))
             seen.add(key)
         flat = np.concatenate([np.zeros(0, np.uint64), *[e for e in entries if e is not None]]).view(np.int64)
         ends = np.cumsum([0, *[0 if e is None else len(e) for e in entries]])
         lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-        return pa.StructArray.from_arrays([pa.array(keys, pa.int64()), pa.array(sizes), lists], ["set", "n", "entries"])
+        return pa.StructArray.from_arrays(
+            [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), lists],
+            ["set", "n", "marks", "entries"],
+        )
 
     return found(text)
 
@@ -144,10 +169,11 @@ def agreeing(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = least
 
 
-def _links(df: DataFrame, text: str, width: int, percent: int, groups: DataFrame) -> DataFrame:
+def _links(df: DataFrame, text: str, width: int, percent: int, groups: DataFrame, marks: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect the agreeing sets of each group (``first``, ``set``).
 
     A large group is dealt into blocks, and every two blocks meet in a task.
+    Sets whose marks rule out every other one leave before shingles are sent.
     """
     sizes = groups.groupBy("first").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     block = F.pmod(F.xxhash64("set"), F.col("blocks"))
@@ -157,7 +183,15 @@ def _links(df: DataFrame, text: str, width: int, percent: int, groups: DataFrame
         "set", "first", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")
     )
 
-    keys = groups.select("set").distinct()
+    def plausible(cell: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(cell["marks"].to_pylist()), dtype=np.uint8).reshape(-1, 256)
+        near = may_agree(rows, cell["n"].to_numpy(), percent)
+        return cell.drop_columns(["marks", "n"]).filter(pa.array(near))
+
+    cells = cells.join(marks, "set").groupBy("first", "one", "two")
+    cells = cells.applyInArrow(plausible, "set long, first long, one long, two long").checkpoint()
+
+    keys = cells.select("set").distinct()
     wanted = _bucket_counts(keys, lambda column: [column.to_numpy(zero_copy_only=False).view(np.uint64)]) > 0
     sets = _shingles_of(df, text, width, wanted).dropDuplicates(["set"])
 
@@ -192,13 +226,14 @@ def with_groups(
     index = rows.select("set", "n", F.explode("entries").alias("entry"))
     index = index.withColumns({"first": F.min("set").over(entry), "last": F.max("set").over(entry)})
     index = index.where("first <> last").select("first", "set", "n").distinct()
+    marks = rows.where("marks is not null").groupBy("set").agg(F.first("marks").alias("marks"), F.first("n").alias("n"))
     # Only sets of nearly the same size can agree, so one without such a neighbour has no link here.
     by_size = Window.partitionBy("first").orderBy("n")
     near = F.expr(f"100 * smaller >= {percent} * n or 100 * n >= {percent} * larger")
     index = index.withColumns({"smaller": F.lag("n").over(by_size), "larger": F.lead("n").over(by_size)})
     index = index.where(near).select("first", "set").checkpoint()
 
-    roots = connected_components(_links(df, text, width, percent, index))
+    roots = connected_components(_links(df, text, width, percent, index, marks))
     rows = rows.select(key, "n", "set").join(roots, rows["set"] == roots["node"], "left")
     rows = rows.withColumn("group", F.coalesce("root", "set")).select(key, "n", "group")
     names = rows.where("group is not null").groupBy("group").agg(F.min(key).alias("component_id"))

@@ -30,6 +30,9 @@ TABLE_BITS = 20
 #: Sets that one block of a large group holds; two blocks are compared at a time.
 BLOCK_SETS = 256
 MATRIX_COLUMNS = 4096
+SMALL_CLASSES, LARGE_CLASSES = 256, 4096
+#: The shingles from which a set has the larger number of classes.
+LARGE_SET = 1000
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -76,21 +79,32 @@ def index_entries(shingles: np.ndarray, counts: np.ndarray, frequent_count: floa
 
 
 def class_marks(shingles: np.ndarray) -> bytes:
-    """One byte for each of 256 classes of shingles, which changes with the shingles that a set has of it."""
-    classes = (shingles & np.uint64(255)).astype(np.int64)
-    sums = np.bincount(classes, weights=((shingles >> np.uint64(8)) & np.uint64(255)).astype(float), minlength=256)
+    """One byte for each class of shingles, which changes with the shingles that a set has of it.
+
+    Large sets have more classes; those with the same lowest 8 bits make up one class of a small set.
+    """
+    classes = LARGE_CLASSES if len(shingles) >= LARGE_SET else SMALL_CLASSES
+    place = (shingles & np.uint64(classes - 1)).astype(np.int64)
+    sums = np.bincount(place, weights=((shingles >> np.uint64(32)) & np.uint64(255)).astype(float), minlength=classes)
     return (sums.astype(np.int64) & 255).astype(np.uint8).tobytes()
 
 
-def may_agree(marks: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+def may_agree(marks: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
     """Whether each set may agree with another one of these.
 
     Every class whose bytes differ holds a shingle that only one of two sets
     has, and agreeing sets have few of those.
     """
+    arrays = [np.frombuffer(m, dtype=np.uint8) for m in marks]
+    small = np.stack([a.reshape(-1, SMALL_CLASSES).sum(axis=0, dtype=np.uint8) for a in arrays])
+    is_large = np.array([len(a) == LARGE_CLASSES for a in arrays])
+    large = np.stack([a for a in arrays if len(a) == LARGE_CLASSES]) if is_large.any() else None
     out = np.zeros(len(sizes), dtype=bool)
     for i in range(len(sizes)):
-        differing = np.maximum((marks[i] != marks).sum(axis=1), np.abs(sizes[i] - sizes))
+        differing = np.maximum((small[i] != small).sum(axis=1), np.abs(sizes[i] - sizes))
+        if is_large[i]:
+            finer = (arrays[i] != large).sum(axis=1)
+            differing[is_large] = np.maximum(differing[is_large], finer)
         near = (100 + percent) * differing <= (100 - percent) * (sizes[i] + sizes)
         out[i] = near.sum() > 1
     return out
@@ -184,8 +198,7 @@ def _links(df: DataFrame, text: str, width: int, percent: int, groups: DataFrame
     )
 
     def plausible(cell: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(cell["marks"].to_pylist()), dtype=np.uint8).reshape(-1, 256)
-        near = may_agree(rows, cell["n"].to_numpy(), percent)
+        near = may_agree(cell["marks"].to_pylist(), cell["n"].to_numpy(), percent)
         return cell.drop_columns(["marks", "n"]).filter(pa.array(near))
 
     cells = cells.join(marks, "set").groupBy("first", "one", "two")

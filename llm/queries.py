@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcounts.session import shared_dir
-from llm import chat, credentials, jaccard, licences, personal_data, quality, spans
+from llm import chat, credentials, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -82,3 +84,16 @@ def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     shared_dir(spark)
     return jaccard.with_groups(_table(spark, tables, "documents").select("doc_id", "text"))
+
+
+def tokenizer_model() -> bytes:
+    """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """A sampled segmentation of each document into SentencePiece pieces."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    encoded = sentencepiece_sampling.with_pieces(documents, tokenizer_model())
+    return encoded.select("doc_id", F.size("encoded.pieces").alias("n_pieces"), "encoded.*")

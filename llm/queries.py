@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcounts.session import shared_dir
-from llm import chat, credentials, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans
+from llm import chat, credentials, decontamination, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -97,3 +97,10 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     documents = _table(spark, tables, "documents").select("doc_id", "text")
     encoded = sentencepiece_sampling.with_pieces(documents, tokenizer_model())
     return encoded.select("doc_id", F.size("encoded.pieces").alias("n_pieces"), "encoded.*")
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each benchmark item that a document holds, with their similarity."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text")
+    found = decontamination.with_leaks(documents, _table(spark, tables, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from llm.words import Words, find_words, text_chunks, window_hashes
 
-TILE_WORDS = 7
+#: Words in a tile: the largest of these that fits an item twice.
+TILE_WORDS = (7, 3, 1)
 RADIUS = 3
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -27,14 +28,23 @@ PART_ITEMS = 5_000
 LEAKS = "array<struct<item_id:long,similarity:double>>"
 
 
-def simhashes(words: Words, size: int) -> np.ndarray:
-    """The 64-bit SimHash of every window of ``size`` words, longer words weighing more."""
-    count = max(0, len(words.hashes) - size + 1)
-    weight = np.minimum(words.ends - words.starts, 16).astype(np.int32)
-    bits = np.unpackbits(words.hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.zeros((len(weight) + 1, 64), dtype=np.int32)
-    np.cumsum(np.where(bits, weight[:, None], -weight[:, None]), axis=0, out=sums[1:])
-    return np.packbits(sums[size : size + count] > sums[:count], axis=1).view(np.uint64).ravel()
+def _add(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add three numbers of one bit in all 64 places at once: the sums' low and high bits."""
+    either = a ^ b
+    return either ^ c, (a & b) | (either & c)
+
+
+def simhashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The 64-bit SimHash of every window of 1, 3 or 7 words: each bit as most words have it."""
+    count = max(0, len(hashes) - size + 1)
+    words = [hashes[i : i + count] for i in range(size)]
+    if size == 1:
+        return words[0]
+    if size == 3:
+        return _add(*words)[1]
+    low_one, high_one = _add(*words[:3])
+    low_two, high_two = _add(*words[3:6])
+    return _add(high_one, high_two, _add(low_one, low_two, words[6])[1])[1]
 
 
 def similarity(one: np.ndarray, other: np.ndarray) -> float:
@@ -58,9 +68,9 @@ class Items:
                 words = find_words(chunk, lower=True)
             self.words.append(words.hashes)
             n = len(words.hashes)
-            size = TILE_WORDS if n >= 2 * TILE_WORDS else max(1, n // 2)
+            size = next((tile for tile in TILE_WORDS if n >= 2 * tile), 1)
             for at in range(0, n - size + 1, size):
-                tiles.setdefault(size, []).append((simhashes(words, size)[at], item, at))
+                tiles.setdefault(size, []).append((simhashes(words.hashes, size)[at], item, at))
         self.tiles = {size: tuple(map(np.array, zip(*found))) for size, found in tiles.items()}
 
     def leaks(self, column: pa.Array) -> list[list[dict]]:
@@ -70,9 +80,9 @@ class Items:
             words = find_words(texts, lower=True)
             best: list[dict[int, float]] = [{} for _ in range(len(texts))]
             for size, (prints, items, offsets) in self.tiles.items():
-                found = simhashes(words, size)
+                found = simhashes(words.hashes, size)
                 maybe = np.zeros(len(found), dtype=bool)
-                for known, block in zip(prints.view(np.uint16).reshape(-1, 4).T, found.view(np.uint16).reshape(-1, 4).T):
+                for known, block in zip(*(np.ascontiguousarray(x).view(np.uint16).reshape(-1, 4).T for x in (prints, found))):
                     table = np.zeros(1 << 16, dtype=bool)
                     table[known] = True
                     maybe |= table[block]
@@ -80,13 +90,15 @@ class Items:
                 for first in range(0, len(places), 2048):
                     some = places[first : first + 2048]
                     near = np.bitwise_count(found[some][:, None] ^ prints[None, :]) <= RADIUS
-                    for i, tile in zip(*np.nonzero(near)):
+                    for i, tile in zip(*np.divmod(np.flatnonzero(near), len(prints))):
                         self._confirm(words, int(some[i]), int(items[tile]), int(offsets[tile]), best)
             out += [[{"item_id": self.ids[i], "similarity": s} for i, s in sorted(b.items())] for b in best]
         return out
 
     def _confirm(self, words: Words, place: int, item: int, offset: int, best: list[dict[int, float]]) -> None:
         text = int(np.searchsorted(words.ranges, place, side="right")) - 1
+        if best[text].get(item) == 1.0:
+            return
         first = max(int(words.ranges[text]), place - offset)
         last = min(int(words.ranges[text + 1]), place - offset + len(self.words[item]))
         score = similarity(words.hashes[first:last], self.words[item]) if last > first else 0.0

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcounts.session import shared_dir
-from llm import chat, credentials, decontamination, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans
+from llm import chat, context_tree, credentials, decontamination, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -104,3 +104,15 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     documents = _table(spark, tables, "documents").select("doc_id", "text")
     found = decontamination.with_leaks(documents, _table(spark, tables, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def _fold(folds: int) -> Column:
+    """The part of the documents that a document belongs to; those without an id are in part 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def document_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's probability under models of six sevenths of the documents."""
+    shared_dir(spark)
+    documents = _table(spark, tables, "documents").select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
+    return context_tree.with_scores(documents, ~F.col("held_out"))

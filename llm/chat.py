@@ -61,6 +61,10 @@ def _canonical(role: Column) -> Column:
     return reduce(lambda rest, name: F.when(role == name, ROLES[name]).otherwise(rest), ROLES, role)
 
 
+def _turns_of_messages(messages: Column, role: str, text: str) -> Column:
+    return F.transform(messages, lambda m: _turn(_canonical(m[role]), m[text]))
+
+
 def turns_of_table(df: DataFrame, fields: list[str], output: str = "turns") -> DataFrame:
     """Add the canonical turns of each row of a typed table whose record is ``fields``.
 
@@ -75,7 +79,7 @@ def turns_of_table(df: DataFrame, fields: list[str], output: str = "turns") -> D
         raise ValueError(f"no mapping for records of {layout_of(record)}")
     if isinstance(mapping, tuple):
         items, role, text = mapping
-        turns = F.transform(df[items], lambda m: _turn(_canonical(m[role]), m[text]))
+        turns = _turns_of_messages(df[items], role, text)
     else:
         turns = F.array(*[_turn(F.lit(role), df[field]) for role, field in mapping])
     return df.withColumn(output, turns)
@@ -94,7 +98,7 @@ def turns_of_json(df: DataFrame, column: str, output: str = "turns") -> DataFram
         if isinstance(mapping, tuple):
             items, role, text = mapping
             messages = F.variant_get(record, f"$.{items}", f"array<struct<`{role}`:string,`{text}`:string>>")
-            found = F.transform(messages, lambda m, role=role, text=text: _turn(_canonical(m[role]), m[text]))
+            found = _turns_of_messages(messages, role, text)
         else:
             found = F.array(*[_turn(F.lit(r), F.variant_get(record, f"$.{f}", "string")) for r, f in mapping])
         turns = F.when(mark == fingerprint(layout), found).otherwise(turns)

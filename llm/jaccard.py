@@ -50,7 +50,7 @@ def _bucket_counts(column: DataFrame, hashes_of: Callable[[pa.Array], Iterator[n
         yield pa.RecordBatch.from_arrays([pa.array([totals.tobytes()])], ["totals"])
 
     tables = column.mapInArrow(counted, "totals binary").rdd.map(lambda row: np.frombuffer(row[0], dtype=np.uint32))
-    return tables.treeReduce(np.add)
+    return tables.treeAggregate(np.zeros(1 << TABLE_BITS, dtype=np.uint32), np.add, np.add)
 
 
 def frequent_from(counts: np.ndarray) -> float:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcounts.session import shared_dir
-from llm import chat, context_tree, credentials, decontamination, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans
+from llm import chat, context_tree, credentials, decontamination, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans, toxicity
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -116,3 +116,11 @@ def document_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     shared_dir(spark)
     documents = _table(spark, tables, "documents").select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
     return context_tree.with_scores(documents, ~F.col("held_out"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity, learnt from two thirds of the labelled documents."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))
+    labels = _table(spark, tables, "labels").select("doc_id", "toxic")
+    scored = toxicity.with_toxicity(documents, documents.where(~F.col("held_out")).join(labels, "doc_id"))
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -48,6 +48,7 @@ class PieceLattice:
         for b, i in enumerate(self.bytes_at):
             self.texts[i] = bytes([b])
         self.weight = ((1.0 + np.arange(size)) ** -power).tolist()
+        self.longest = max(map(len, self.pieces))
         self.prefixes = {piece[:n] for piece in self.pieces for n in range(1, len(piece))}
         self._forget()
 
@@ -89,7 +90,8 @@ class PieceLattice:
             add_sum(state)
             # Only ratios matter, so long words are scaled to stay within range.
             if total < 1e-200:
-                sums = [s / total for s in sums]
+                for i in range(max(0, end - self.longest), end):
+                    sums[i] /= total
                 total = 1.0
             sums.append(total)
         self.n_states = state

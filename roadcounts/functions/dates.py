@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 # A day column label of the wide camera file: x, four-digit year, then the
 # month and the day of month, one or two digits each, joined by underscores.
-DATE_LABEL_PATTERN = r"^x([0-9]{4})_([0-9]{1,2})_([0-9]{1,2})$"
+DATE_LABEL_PATTERN = r"^x([0-9]{4})_([0-9]{1,2})_([0-9]{1,2})$(?!\n)"
 _DATE_LABEL_RE = re.compile(DATE_LABEL_PATTERN)
 
 
 def iso_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` text as a date; NULL for NULL or any other text."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$(?!\n)"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def date_key(day: Column) -> Column:

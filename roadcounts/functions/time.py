@@ -16,11 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction,
-# 8 offset sign, 9 offset hours, 10 offset minutes.
+# 8 offset sign, 9 offset hours, 10 offset minutes.  ``$`` also matches before
+# a final line feed, which the last group rules out.
 ISO_START_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})"
     r"(?::([0-9]{2})(\.[0-9]+)?)?"
-    r"(?:([+-])([0-9]{2})(?::([0-9]{2}))?)?$"
+    r"(?:([+-])([0-9]{2})(?::([0-9]{2}))?)?$(?!\n)"
 )
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadcounts.functions.dates import shift_years
+from roadcounts.session import shared_dir
 
 # Rule number -> (unit, offset) in priority order; the values are the
 # calendar offsets listed in the module docstring.
@@ -151,7 +152,7 @@ def fill_gaps(
     return with_d.select(*cols, rule.cast("int").alias("fill_rule"))
 
 
-def fill_to_fixpoint(df: DataFrame, rules=ALL_RULES, max_passes: int = 10000, key: str = "cam_id") -> DataFrame:
+def fill_to_fixpoint(df: DataFrame, rules=ALL_RULES, key: str = "cam_id") -> DataFrame:
     """Repeat :func:`fill_gaps`, letting filled values donate, until a pass
     fills nothing.
 
@@ -163,20 +164,20 @@ def fill_to_fixpoint(df: DataFrame, rules=ALL_RULES, max_passes: int = 10000, ke
     reliable checkpoint in the shared checkpoint folder, so the plan stays
     small and a lost executor recomputes one pass only.
     """
+    shared_dir(df.sparkSession)
     current = fill_gaps(df, rules).withColumn(
         "fill_pass", F.when(F.col("fill_rule") == 0, 0).when(F.col("fill_rule") > 0, 1).cast("int")
     )
     current = current.checkpoint(eager=True)
     pass_no = 1
-    while pass_no < max_passes:
+    while True:
         # The moving set is checkpointed so that one aggregation serves both
         # the stop test and the pass.
         moving = _moving_cameras(current, key, pass_no).checkpoint(eager=True)
         if moving.isEmpty():
-            break
+            return current
         pass_no += 1
         current = _merge_pass(current, moving, rules, pass_no, key)
-    return current
 
 
 def _moving_cameras(current: DataFrame, key: str, pass_no: int) -> DataFrame:
@@ -298,6 +299,8 @@ def outage_runs(df: DataFrame, key: str = "cam_id", day: str = "count_date", val
     )
     w = Window.partitionBy(key).orderBy(day)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A frame that only grows costs one step a day; one that shrinks is computed anew for every day.
+    later = Window.partitionBy(key).orderBy(F.desc(day)).rowsBetween(Window.unboundedPreceding, -1)
     value_day = F.when(F.col("has_value") == 1, F.col(day))
     marked = per_day.select(
         key,
@@ -306,7 +309,7 @@ def outage_runs(df: DataFrame, key: str = "cam_id", day: str = "count_date", val
         F.min(day).over(whole).alias("span_start"),
         F.max(day).over(whole).alias("span_end"),
         F.max(value_day).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_value"),
-        F.min(value_day).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("next_value"),
+        F.min(value_day).over(later).alias("next_value"),
     )
     # Every run is named by the day after the last counted day before it (or
     # the span start) and the day before the next counted day (or the span

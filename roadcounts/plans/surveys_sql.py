@@ -175,7 +175,8 @@ FROM names GROUP BY location_id HAVING count(DISTINCT location) > 1
 PEAK_HOUR_FACTOR = f"""
 WITH q AS (
   SELECT count_id, {quarter_of(utc_start('time_start'))} AS q, CAST(sum({VEHICLE_SUM}) AS BIGINT) AS volume
-  FROM raw_data WHERE {utc_start('time_start')} IS NOT NULL AND ({VEHICLE_SUM}) IS NOT NULL
+  FROM (SELECT DISTINCT * FROM raw_data)
+  WHERE {utc_start('time_start')} IS NOT NULL AND ({VEHICLE_SUM}) IS NOT NULL
   GROUP BY 1, 2
 ), spans AS (
   SELECT a.count_id, a.q, CAST(sum(b.volume) AS BIGINT) AS hour, max(b.volume) AS top

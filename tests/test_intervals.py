@@ -80,6 +80,8 @@ def test_quarter_hour_hand_worked_cases(spark):
         ("2022-06-01 08:00-ab:cd", None),
         ("2022-06-01 08:00+2", None),
         ("2022-06-01 08:00:00Z", None),
+        ("2022-06-01 08:07:00\n", None),
+        ("2022-06-01 08:07:00-05:30\n", None),
     ],
 )
 def test_start_time_parsing(spark, text, expected):

@@ -38,7 +38,7 @@ def test_wkt_that_is_not_a_point_fails(spark, wkt):
 def test_day_labels():
     assert parse_label("x2022_02_03") == date(2022, 2, 3)
     assert parse_label("x2022_2_3") == date(2022, 2, 3)
-    for bad in ("notes", "x2022_02_30", "x22_02_03", "2022_02_03", "x2022-02-03"):
+    for bad in ("notes", "x2022_02_30", "x22_02_03", "2022_02_03", "x2022-02-03", "x2022_02_03\n"):
         with pytest.raises(ValueError):
             parse_label(bad)
 

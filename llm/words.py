@@ -46,6 +46,18 @@ def _powers_to(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+class ByteHashes:
+    """64-bit hashes of any ranges of some bytes; equal bytes have equal hashes wherever they lie."""
+
+    def __init__(self, data: np.ndarray, codes: np.ndarray = _BYTE_CODES):
+        forward, self._backward = _powers_to(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(codes[data] * forward[: len(data)], out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._backward[starts])
+
+
 @dataclass
 class Texts:
     """Consecutive texts: their bytes, and where each text begins and the last one ends."""
@@ -101,11 +113,7 @@ def find_words(texts: Texts, lower: bool = False) -> Words:
     closes[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
 
-    forward, backward = _powers_to(len(data) + 1)
-    codes = _BYTE_CODES[_LOWER] if lower else _BYTE_CODES
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(codes[data] * forward[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * backward[starts])
+    hashes = ByteHashes(data, _BYTE_CODES[_LOWER] if lower else _BYTE_CODES).of(starts, ends)
     return Words(starts, ends, hashes, np.searchsorted(starts, bounds))
 
 

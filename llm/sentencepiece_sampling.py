@@ -29,7 +29,7 @@ MAX_WORD_BYTES = 256
 #: Weight of a byte of a character that isn't in the vocabulary.
 BYTE_WEIGHT = 1e-6
 DRAW_BITS = 24
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 19
 
 
 def _word_starts(texts: Texts) -> np.ndarray:

@@ -6,15 +6,16 @@ on object stores.  Each table is therefore a folder of immutable data
 folders plus one small commit record per version::
 
     <root>/<name>/v000001-<id>/...   data written by one job
-    <root>/<name>/_commits/000001-<id> JSON: version, data folders, merged batches
+    <root>/<name>/_commits/000001-<id> JSON: version, data folder, merged batches
 
 A write goes to a new data folder first; only when Spark has committed the
 whole job is the commit record created.  Readers take the newest committed
 version, so a failed or interrupted write leaves the previous table readable
 and unchanged.  A replace may then retire the data it superseded, but only
 data folders that the same store object wrote in the same run.  A replace starts a version with one data folder; an append
-starts a version that lists the previous folders plus the new one, so
-nothing stored is rewritten.  Superseded data folders stay on disk until an
+adds one folder to those already current, so nothing stored is rewritten.
+A record names only what its own write added; the current version follows
+from all records together, so a record stays small however long the history.  Superseded data folders stay on disk until an
 operator removes them, and so do folders of writes that failed before their
 commit (each attempt writes to a folder with a unique suffix, so a retry
 never collides with a failed attempt; the same holds for commit records, and
@@ -28,12 +29,17 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = "version INT, paths ARRAY<STRING>, batches ARRAY<STRING>"
+# ``replaces`` starts the list of data folders afresh, ``resets`` that of batch ids.
+_COMMIT_SCHEMA = (
+    "version INT, paths ARRAY<STRING>, batches ARRAY<STRING>, partition_by ARRAY<STRING>, "
+    "replaces BOOLEAN, resets BOOLEAN"
+)
 
 
 @dataclass
@@ -41,6 +47,7 @@ class TableVersion:
     version: int
     paths: list[str]
     batches: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
 
 
 class TableStore:
@@ -59,13 +66,21 @@ class TableStore:
         """The newest committed version of ``name``, or None if absent."""
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._table_dir(name)}/_commits/*")
-            rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        except AnalysisException:
-            return None
-        if not rows:
-            return None
-        row = rows[0]
-        return TableVersion(row["version"], list(row["paths"]), list(row["batches"] or []))
+            rows = commits.where(F.col("version").isNotNull()).orderBy("version").collect()
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        head = None
+        for row in rows:
+            if head is None or row["replaces"]:
+                head = TableVersion(row["version"], [], [] if head is None else head.batches, row["partition_by"])
+            if row["resets"]:
+                head.batches = []
+            head.version = row["version"]
+            head.paths += row["paths"]
+            head.batches += row["batches"]
+        return head
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -75,17 +90,31 @@ class TableStore:
         head = self.current(name)
         if head is None:
             raise LookupError(f"no stored table {name!r} under {self.root}")
-        return self.spark.read.parquet(*head.paths)
-
-    def _commit(self, name: str, version: int, paths: list[str], batches: list[str]) -> TableVersion:
-        record = json.dumps({"version": version, "paths": paths, "batches": batches})
+        if not head.partition_by:
+            return self.spark.read.parquet(*head.paths)
+        # Partition columns are found below each data folder by itself.
+        parts = [self.spark.read.parquet(path) for path in head.paths]
+        return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+    def _commit(
+        self, name: str, version: int, path: str, batches: list[str], partition_by: list[str], replaces: bool, resets: bool
+    ) -> None:
+        record = json.dumps(
+            {
+                "version": version,
+                "paths": [path],
+                "batches": batches,
+                "partition_by": partition_by,
+                "replaces": replaces,
+                "resets": resets,
+            }
+        )
         (
             self.spark.createDataFrame([(record,)], "value STRING")
             .coalesce(1)
             .write.mode("errorifexists")
             .text(f"{self._table_dir(name)}/_commits/{version:06d}-{uuid.uuid4().hex[:12]}")
         )
-        return TableVersion(version, paths, batches)
 
     def _next(self, name: str) -> tuple[TableVersion | None, int, str]:
         head = self.current(name)
@@ -115,12 +144,14 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         self._written.add(path)
-        if batches is None:
-            batches = list(head.batches) if head is not None else []
-        committed = self._commit(name, version, [path], batches)
+        known = head.batches if head is not None else []
+        batches = known if batches is None else batches
+        resets = batches[: len(known)] != known
+        added = batches if resets else batches[len(known) :]
+        self._commit(name, version, path, added, partition_by or [], replaces=True, resets=resets)
         if retire_previous and head is not None and all(p in self._written for p in head.paths):
             self._remove(head.paths)
-        return committed
+        return TableVersion(version, [path], list(batches), partition_by or [])
 
     def _remove(self, paths: list[str]) -> None:
         """Delete data folders that this store object wrote."""
@@ -132,8 +163,8 @@ class TableStore:
             self._written.discard(p)
 
     def append(self, name: str, df: DataFrame, batch: str | None = None) -> TableVersion:
-        """Add the rows of ``df`` to ``name`` with no key check.  Creates the
-        table if it is absent.
+        """Add the rows of ``df`` to ``name`` with no key check, partitioned as
+        the table is.  Creates the table if it is absent.
 
         Without ``batch`` a rerun adds the rows again.  With a ``batch`` id the
         append happens once: an id already recorded in the table is skipped,
@@ -142,11 +173,12 @@ class TableStore:
         head, version, path = self._next(name)
         if batch is not None and head is not None and batch in head.batches:
             return head
-        df.write.mode("errorifexists").parquet(path)
+        head = head or TableVersion(0, [])
+        df.write.mode("errorifexists").partitionBy(*head.partition_by).parquet(path)
         self._written.add(path)
-        batches = ([] if head is None else list(head.batches)) + ([batch] if batch is not None else [])
-        paths = [path] if head is None else head.paths + [path]
-        return self._commit(name, version, paths, batches)
+        added = [batch] if batch is not None else []
+        self._commit(name, version, path, added, head.partition_by, replaces=False, resets=False)
+        return TableVersion(version, head.paths + [path], head.batches + added, head.partition_by)
 
     def create_if_absent(self, name: str, schema) -> TableVersion:
         """Create ``name`` empty with ``schema`` unless it already exists."""

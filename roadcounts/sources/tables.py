@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,18 +39,39 @@ def _typed_from_text(text, data_type: T.DataType):
 def csv_scan(
     spark: SparkSession,
     path: str | Iterable[str],
-    schema: T.StructType,
+    schema: T.StructType | None = None,
     missing_markers: Iterable[str] = CSV_MISSING_MARKERS,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read CSV files with a header, binding columns by header name.
+    """Read CSV files with a header, binding each file's columns by its own header.
 
     Fields are read as text, the missing-value markers become NULL, and each
-    declared column is cast to its declared type.  The column order of the
-    file does not matter; a header without a declared column fails.  Text is
-    kept byte for byte (no trimming).  ``multi_line`` allows quoted line
-    breaks at the cost of reading each file in one task.
+    declared column is cast to its declared type.  Without a ``schema`` every
+    column of the files is returned as text.  The column order of a file does
+    not matter; a header without a declared column fails.  Text is kept byte
+    for byte (no trimming).  ``multi_line`` allows quoted line breaks at the
+    cost of reading each file in one task.
     """
+    markers = list(missing_markers)
+    parts = [_csv_files(spark, files, schema, markers, multi_line) for files in _files_by_header(spark, path)]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=schema is None), parts)
+
+
+def _files_by_header(spark: SparkSession, path: str | Iterable[str]) -> list[str | list[str]]:
+    """The CSV files under ``path``, grouped by their first line."""
+    path = path if isinstance(path, str) else list(path)
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [path]
+    starts = lines.where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("line")
+    )
+    headers = starts.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [row["files"] for row in groups] if len(groups) > 1 else [path]
+
+
+def _csv_files(spark: SparkSession, path, schema: T.StructType | None, markers: list[str], multi_line: bool) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -59,10 +81,10 @@ def csv_scan(
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    schema = schema or raw.schema
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks declared columns: {', '.join(missing)}")
-    markers = list(missing_markers)
     cols = []
     for field in schema.fields:
         text = F.col(f"`{field.name}`")

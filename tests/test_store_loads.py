@@ -12,7 +12,7 @@ from roadcounts.plans import loads, loads_sql
 from roadcounts.schemas import COUNT_METADATA_SCHEMA
 from roadcounts.session import new_work_dir
 from roadcounts.sources.store import TableStore
-from roadcounts.sources.tables import csv_scan
+from roadcounts.sources.tables import csv_export, csv_scan
 from tests.conftest import assert_same_rows
 
 FAILURES = (PySparkException, Py4JJavaError)
@@ -173,3 +173,36 @@ def test_prefix_filter_prunes_year_partitions(spark, sf001, store):
     assert "PartitionFilters: [(isnull(count_year" in plan
     direct = intervals.interval_totals(spark.read.parquet(f"{sf001}/raw_data.parquet"), "2022")
     assert sorted(map(tuple, totals.collect()), key=str) == sorted(map(tuple, direct.collect()), key=str)
+
+
+def test_appends_keep_a_table_partitioned(spark, store):
+    store.write("t", three_rows(spark), partition_by=["k"])
+    sizes = []
+    for batch in ("b1", "b2", "b3"):
+        store.append("t", three_rows(spark), batch=batch)
+        records = spark.read.text(f"{store.root}/t/_commits/*")
+        sizes.append(records.agg(F.max(F.length("value"))).first()[0])
+    assert store.read("t").groupBy("k").count().where("count = 4").count() == 3
+    assert store.current("t").batches == ["b1", "b2", "b3"] and sizes[0] == sizes[-1]
+
+
+def test_an_unreadable_record_does_not_mean_absent(spark, store, monkeypatch):
+    store.write("t", three_rows(spark))
+    monkeypatch.setattr("roadcounts.sources.store._COMMIT_SCHEMA", "other INT")
+    with pytest.raises(PySparkException):
+        store.current("t")
+
+
+def test_csv_files_of_one_folder_are_bound_by_their_own_headers(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n3,NA\n")
+    (tmp_path / "b.csv").write_text("b,a\n20,10\n")
+    typed = csv_scan(spark, str(tmp_path), spark.createDataFrame([], "a INT, b INT").schema)
+    assert {tuple(r) for r in typed.collect()} == {(1, 2), (3, None), (10, 20)}
+    assert {(r["a"], r["b"]) for r in csv_scan(spark, str(tmp_path)).collect()} == {("1", "2"), ("3", None), ("10", "20")}
+
+
+def test_survey_tables_are_refreshed_from_csv(spark, sf0001, store, tmp_path):
+    table = spark.read.parquet(f"{sf0001}/count_metadata.parquet")
+    csv_export(table, str(tmp_path / "m"), key="px")
+    assert loads.refresh_from_csv(store, {"count_metadata": str(tmp_path / "m")}).first()["matches"]
+    assert store.read("count_metadata").select("_id", "px").exceptAll(table.select("_id", "px")).count() == 0

@@ -11,7 +11,7 @@ from roadcounts.operators import impute, reshape
 from roadcounts.operators.camera_stats import anomaly_days, daily_count_quantiles, weekday_profile
 from roadcounts.session import new_work_dir
 from roadcounts.sources.store import TableStore
-from roadcounts.sources.tables import csv_export, read_table
+from roadcounts.sources.tables import csv_export, csv_scan, read_table
 
 # The camera and day of the point lookup report.
 LOOKUP_CAMERA = "tc-0050001"
@@ -135,6 +135,11 @@ def ingest_camera_wide(store: TableStore, wide: DataFrame, name: str = "cam_coun
     return store.read(name)
 
 
+def ingest_camera_csv(store: TableStore, path: str, name: str = "cam_counts") -> DataFrame:
+    """Append a wide camera CSV, one column per day, to the stored table ``name``."""
+    return ingest_camera_wide(store, csv_scan(store.spark, path), name)
+
+
 def ingest_camera_file(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
     """Ingest the wide camera file into a stored long camera table."""
     store = store if store is not None else TableStore(spark, new_work_dir(spark, "camera-ingest"))
@@ -172,11 +177,21 @@ def fill_incremental(
     the cameras the batch touches are filled again, over all their stored
     observed rows; every other camera's filled rows are carried over.  The
     result equals a full gap fill of all rows received so far.  A batch id
-    already applied is skipped, so a rerun after a stop changes nothing.
+    already applied is skipped, so a rerun after a stop changes nothing.  A
+    batch that repeats a camera-day, its own or a stored one, is refused
+    before anything is written.
     """
-    head = store.current(filled)
+    head, stored = store.current(filled), store.current(observed)
     if head is not None and batch_id in head.batches:
         return store.read(filled)
+    if stored is None or batch_id not in stored.batches:
+        days = batch.where(F.col("cam_id").isNotNull()).groupBy("cam_id", "count_date").count()
+        repeated = days.where("count > 1")
+        if stored is not None:
+            known = store.read(observed).select("cam_id", "count_date")
+            repeated = repeated.unionByName(days.join(known, ["cam_id", "count_date"], "left_semi"))
+        if not repeated.isEmpty():
+            raise ValueError(f"batch {batch_id} refused: it repeats a camera-day")
     store.append(observed, batch, batch=batch_id)
     rows = store.read(observed)
     touched = batch.where(F.col("cam_id").isNotNull()).select("cam_id").distinct()

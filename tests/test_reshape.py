@@ -14,6 +14,8 @@ from roadcounts.functions.wkt import wkt_coordinates
 from roadcounts.operators import reshape
 from roadcounts.plans import cameras, cameras_sql
 from roadcounts.schemas import CAM_COUNTS_SCHEMA
+from roadcounts.sources.store import TableStore
+from roadcounts.sources.tables import csv_export
 from tests.conftest import assert_same_rows
 
 FAILURES = (PySparkException, Py4JJavaError)
@@ -159,3 +161,29 @@ def test_drop_and_rename_columns(spark):
     renamed = reshape.project_rename(wide, {"traffic_camera": "cam_id", "camera_road": "cam_road"})
     assert renamed.columns == ["cam_id", "cam_road"]
     assert {tuple(r) for r in renamed.collect()} == {("c1", " Main St "), ("c2", "MAIN ST")}
+
+
+def test_a_wide_csv_needs_no_schema(spark, tmp_path):
+    csv_export(wide_frame(spark), str(tmp_path / "cameras"))
+    store = TableStore(spark, str(tmp_path / "tables"))
+    stored = cameras.ingest_camera_csv(store, str(tmp_path / "cameras"))
+    assert stored.exceptAll(reshape.ingest_wide(wide_frame(spark))).count() == 0 and stored.count() == 6
+
+
+def test_points_are_parsed_before_cells_are_generated(spark):
+    plan = reshape.ingest_wide(wide_frame(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "not a WKT point" not in plan[: plan.index("Generate")] and "not a WKT point" in plan
+
+
+def test_a_refused_batch_changes_nothing(spark, tmp_path):
+    def days(*rows):
+        return spark.createDataFrame([("a", 1.0, 2.0, "R", date(2021, 1, d), n) for d, n in rows], CAM_COUNTS_SCHEMA)
+
+    store = TableStore(spark, str(tmp_path))
+    cameras.fill_incremental(store, days((1, 5)), "one")
+    for bad in (days((1, 6)), days((2, 6), (2, 7))):
+        with pytest.raises(ValueError, match="repeats a camera-day"):
+            cameras.fill_incremental(store, bad, "bad")
+    assert store.read("cam_counts_observed").count() == 1
+    filled = cameras.fill_incremental(store, days((2, None)), "two")
+    assert {(r["count_date"].day, r["count_num"]) for r in filled.collect()} == {(1, 5), (2, 5)}

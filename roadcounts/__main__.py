@@ -40,6 +40,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("tables_dir", nargs="?", help="folder of <name>.parquet tables")
     parser.add_argument("--out", help="write the result here as Parquet (default: print a sample)")
+    parser.add_argument("--year", help="count year of a yearly report, or a longer date prefix such as 2022-06")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -50,11 +51,14 @@ def main(argv=None) -> int:
         return 0
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; see --list")
+    options = {"year": args.year} if args.year else {}
+    if options and "year" not in inspect.signature(available[args.job]).parameters:
+        parser.error(f"{args.job} has no --year")
     builder = SparkSession.builder.appName(f"roadcounts-{args.job}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    result = available[args.job](spark, args.tables_dir)
+    result = available[args.job](spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

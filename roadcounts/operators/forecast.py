@@ -49,8 +49,6 @@ LAYER_TENSORS = (
     "norm2_w",
     "norm2_b",
 )
-# Upper bound on the number of shared weight values brought to the driver.
-MAX_SHARED_VALUES = 1_000_000
 LAYER_NORM_EPS = 1e-5
 LEAKY_SLOPE = 0.2
 
@@ -60,14 +58,14 @@ FEATURES_SCHEMA = "sample_idx BIGINT, node_id STRING, h ARRAY<DOUBLE>"
 def shared_weights(weights: DataFrame) -> dict[str, np.ndarray]:
     """The tensors shared by all cameras (``node_id`` NULL), reshaped.
 
-    Their size is fixed by the model, not by the data; it is checked before
-    they are brought to the driver.
+    Only the tensors that the model names are brought to the driver, so the
+    model fixes their size, not the data.  A repeated name fails.
     """
-    shared = weights.where(F.col("node_id").isNull()).dropDuplicates(["name"])
-    size = shared.agg(F.coalesce(F.sum(F.size("values")), F.lit(0)).alias("n")).collect()[0]["n"]
-    if size > MAX_SHARED_VALUES:
-        raise ValueError(f"shared weights hold {size} values, more than {MAX_SHARED_VALUES}")
-    out = {r["name"]: np.asarray(r["values"], dtype=float).reshape(r["shape"]) for r in shared.collect()}
+    shared = weights.where(F.col("node_id").isNull() & F.col("name").isin(*SHARED_TENSORS))
+    rows = shared.limit(len(SHARED_TENSORS) + 1).collect()
+    out = {r["name"]: np.asarray(r["values"], dtype=float).reshape(r["shape"]) for r in rows}
+    if len(out) < len(rows):
+        raise ValueError("a shared weight is given more than once")
     missing = [n for n in SHARED_TENSORS if n not in out]
     if missing:
         raise ValueError(f"shared weights lack {', '.join(missing)}")
@@ -154,6 +152,8 @@ def temporal_features(
         if tensors.empty:
             raise ValueError(f"camera {node} has no encoder weights")
         t = {name: np.asarray(values, dtype=float) for name, values in zip(tensors["name"], tensors["values"])}
+        if len(t) < len(tensors):
+            raise ValueError(f"camera {node} has an encoder weight more than once")
         lacking = [f"{layer}.{n}" for layer in LAYERS for n in LAYER_TENSORS if f"{layer}.{n}" not in t]
         if lacking:
             raise ValueError(f"camera {node} lacks encoder weights {', '.join(lacking)}")

@@ -79,15 +79,15 @@ def survey_coverage(metadata: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def null_mask(columns) -> F.Column:
-    """A bit per column, set where the column is NULL (up to 63 columns)."""
-    if len(columns) > 63:
-        raise ValueError("a NULL mask holds at most 63 columns")
-    bits = [F.when(F.col(f"`{c}`").isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(columns)]
-    total = bits[0]
-    for b in bits[1:]:
-        total = total + b
-    return total.cast("long")
+def null_masks(columns) -> list[F.Column]:
+    """Numbers with a bit per column, set where the column is NULL; one number for every 63 columns."""
+    masks = []
+    for first in range(0, len(columns), 63):
+        total = F.lit(0).cast("long")
+        for i, c in enumerate(columns[first : first + 63]):
+            total = total + F.when(F.col(f"`{c}`").isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+        masks.append(total)
+    return masks
 
 
 def _copy_groups(raw: DataFrame, extra: dict | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def _copy_groups(raw: DataFrame, extra: dict | None = None) -> DataFrame:
     names = raw.columns
     cols = [F.col(f"`{c}`") for c in names]
     extra = extra or {}
-    masked = raw.select(*cols, null_mask(names).alias("_nulls"), *[expr.alias(n) for n, expr in extra.items()])
+    masked = raw.select(*cols, F.array(*null_masks(names)).alias("_nulls"), *[expr.alias(n) for n, expr in extra.items()])
     keyed = masked.select(
         "_id",
         "count_id",

@@ -198,8 +198,8 @@ def train_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_by_road(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per road, target day and horizon step: how many cameras were
-    forecast, their mean prediction, and the mean observed count of those
-    that have one.  A camera's road is that of its row on the target day;
+    forecast, their mean prediction, the mean observed count of those that
+    have one, and the mean prediction for these same cameras.  A camera's road is that of its row on the target day;
     days without a row are left out."""
     predicted = forecast_next_two_days(spark, tables_dir)
     rows = read_table(spark, tables_dir, "cam_counts").where(F.col("cam_id").isNotNull())
@@ -213,4 +213,5 @@ def forecast_by_road(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("cameras"),
         F.avg("prediction").alias("mean_prediction"),
         F.avg("count_num").alias("mean_observed"),
+        F.avg(F.when(F.col("count_num").isNotNull(), F.col("prediction"))).alias("mean_prediction_of_observed"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadcounts.operators import intervals, surveys
 from roadcounts.sources.tables import read_table
 
-# The count-date prefix of the yearly quarter-hour report.
+# The year of the quarter-hour reports unless another one is given.
 REPORT_YEAR = "2022"
 
 
@@ -19,9 +19,9 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "raw_data")
 
 
-def quarter_hour_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Vehicles per location and quarter hour for count dates in 2022, ordered."""
-    return intervals.quarter_hour_totals(_raw(spark, tables_dir), REPORT_YEAR)
+def quarter_hour_totals(spark: SparkSession, tables_dir: str, year: str = REPORT_YEAR) -> DataFrame:
+    """Vehicles per location and quarter hour for count dates in one year, ordered."""
+    return intervals.quarter_hour_totals(_raw(spark, tables_dir), year)
 
 
 def hourly_totals_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,14 +50,14 @@ def filter_count_date_prefix(spark: SparkSession, tables_dir: str, prefix: str =
     return rows.select("_id", "count_id", "count_date", "location_id", "time_start")
 
 
-def peak_quarter_hour_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each intersection's busiest 2022 quarter hour."""
-    return intervals.peak_interval(intervals.interval_totals(_raw(spark, tables_dir), REPORT_YEAR, 15))
+def peak_quarter_hour_per_location(spark: SparkSession, tables_dir: str, year: str = REPORT_YEAR) -> DataFrame:
+    """Each intersection's busiest quarter hour of one year."""
+    return intervals.peak_interval(intervals.interval_totals(_raw(spark, tables_dir), year, 15))
 
 
-def approx_interval_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of each location's 2022 quarter-hour totals."""
-    return intervals.interval_total_quantiles(intervals.interval_totals(_raw(spark, tables_dir), REPORT_YEAR, 15))
+def approx_interval_total_quantiles(spark: SparkSession, tables_dir: str, year: str = REPORT_YEAR) -> DataFrame:
+    """Approximate median and 90th percentile of each location's quarter-hour totals of one year."""
+    return intervals.interval_total_quantiles(intervals.interval_totals(_raw(spark, tables_dir), year, 15))
 
 
 def approx_distinct_locations_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,9 +65,9 @@ def approx_distinct_locations_per_year(spark: SparkSession, tables_dir: str) ->
     return intervals.distinct_locations_per_year(_raw(spark, tables_dir))
 
 
-def interval_totals_with_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 2022 quarter-hour totals with intersection name and position."""
-    totals = intervals.interval_totals(_raw(spark, tables_dir), REPORT_YEAR, 15)
+def interval_totals_with_location(spark: SparkSession, tables_dir: str, year: str = REPORT_YEAR) -> DataFrame:
+    """The quarter-hour totals of one year with intersection name and position."""
+    totals = intervals.interval_totals(_raw(spark, tables_dir), year, 15)
     return surveys.attach_location(totals, read_table(spark, tables_dir, "locations"))
 
 

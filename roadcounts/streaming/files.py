@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from roadcounts.operators import intervals, logs, reshape
@@ -34,12 +34,17 @@ def run_available(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _limited(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+    """Every waiting file goes into one micro-batch unless their number is limited."""
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def _parquet_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _limited(spark.readStream.schema(schema), files_per_batch).parquet(folder)
 
 
 def ingest_raw_rows(
-    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append every survey row arriving in ``source`` to the Parquet table
     ``table``, unchanged and without deduplication."""
@@ -49,7 +54,7 @@ def ingest_raw_rows(
 
 
 def ingest_camera_files(
-    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Turn each arriving wide camera file into long daily rows (as the batch
     ingest does) and append them to the Parquet table ``table``."""
@@ -64,14 +69,13 @@ def ingest_camera_files(
 
 
 def log_epoch_files(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Parse each arriving training-log file, read whole, into epoch rows
     appended to the Parquet table ``table``; ``run`` is the file's path
     relative to ``source``."""
     files = (
-        spark.readStream.option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_batch)
+        _limited(spark.readStream.option("recursiveFileLookup", True), files_per_batch)
         .text(source, wholetext=True)
         .select(relative_path(F.col("_metadata.file_path"), source).alias("run"), F.col("value").alias("text"))
     )
@@ -93,7 +97,7 @@ def quarter_hour_partials(
     name: str = "quarter_hour_partials",
     prefix: str = "2022",
     minutes: int = 15,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep per-micro-batch partial interval totals of the arriving rows.
 

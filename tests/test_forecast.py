@@ -275,10 +275,12 @@ def test_forecast_by_road_matches_a_direct_grouping(spark, sf0001):
     assert set(got) == set(groups)
     for key, members in groups.items():
         counts = [o for _, o in members if o is not None]
-        cameras, mean_prediction, mean_observed = got[key]
+        cameras, mean_prediction, mean_observed, same_cameras = got[key]
         assert cameras == len(members)
         assert mean_prediction == pytest.approx(sum(p for p, _ in members) / len(members))
         assert mean_observed == (pytest.approx(sum(counts) / len(counts)) if counts else None)
+        seen = [p for p, o in members if o is not None]
+        assert same_cameras == (pytest.approx(sum(seen) / len(seen)) if seen else None)
 
 
 def test_a_camera_with_incomplete_weights_fails(spark, model):

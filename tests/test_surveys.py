@@ -97,3 +97,10 @@ def test_copies_are_grouped_by_fingerprint_not_whole_rows(spark, sf001):
     plan = survey_ops.repeated_rows(raw)._jdf.queryExecution().executedPlan().toString()
     exchange = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert exchange and all("time_start" not in line for line in exchange)
+
+
+def test_copies_are_found_in_very_wide_tables(spark):
+    names = [f"c{i}" for i in range(130)]
+    rows = spark.createDataFrame([(1, 1), (1, 1), (2, 1)], "_id BIGINT, count_id BIGINT")
+    wide = rows.select("*", *[F.when(F.col("_id") == 1, F.lit(i)).alias(n) for i, n in enumerate(names)])
+    assert [tuple(r) for r in survey_ops.repeated_rows(wide).collect()] == [(1, 2)]

@@ -22,7 +22,7 @@ KINDS = (*BASE_KINDS, "iban", "ssn")
 THRESHOLD = 0.6
 CONTEXT_CHARS = 48
 
-# Words that make a kind likelier when they stand shortly before a span.
+# Words that make a kind likelier when they stand shortly before or after a span.
 CONTEXT = {
     "email": {"email", "mail", "e-mail", "contact", "write"},
     "ip": {"ip", "address", "host", "server", "client"},
@@ -41,7 +41,22 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _SSN = re.compile(r"(?<![0-9-])([0-9]{3})-([0-9]{2})-([0-9]{4})(?![0-9-])")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# The countries of bank account numbers by their length.
+_IBAN_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "CV GW LY MZ PT ST AO", 26: "IR IS TR DZ",
+    27: "BI CF CG CM DJ FR GA GF GP GQ GR IT KM MC MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = re.compile(
+    r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?=((?:"
+    + "|".join(
+        f"(?:{'|'.join(codes.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in _IBAN_SIZES.items()
+    )
+    + r"))(?![0-9]))"
+)
 _WORD = re.compile(r"[a-z-]+")
 
 
@@ -95,17 +110,20 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 9 <= len(_digits(m.group())) <= 15:
             yield "phone", *m.span()
+    done = 0
     for m in _IBAN.finditer(text):
-        if mod97(m.group().replace(" ", "")):
-            yield "iban", *m.span()
+        if m.start() >= done and mod97(m[1].replace(" ", "")):
+            done = m.end(1)
+            yield "iban", *m.span(1)
 
 
 def find_personal_data(text: str) -> list[Span]:
     """Every span of personal data in a text, by kind as listed in ``KINDS``, then start."""
     spans = []
     for kind, start, end in _candidates(text):
-        before = set(_WORD.findall(text[max(0, start - CONTEXT_CHARS) : start].lower()))
-        score = PRIOR[kind] + (0.2 if before & CONTEXT[kind] else 0.0)
+        around = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+        near = {word for part in around for word in _WORD.findall(part.lower())}
+        score = PRIOR[kind] + (0.2 if near & CONTEXT[kind] else 0.0)
         if kind in BASE_KINDS or score >= THRESHOLD:
             spans.append((kind, start, end, round(score, 3)))
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))

@@ -1,7 +1,7 @@
 """Secrets in texts: assignments, access keys, long hexadecimal runs and hard-to-guess values.
 
-Beside fixed formats, a value that follows a credential word (``pwd``,
-``passphrase``, ``auth`` and the like) is a secret when guessing it is
+Beside fixed formats, a value that follows a credential word (``password``,
+``DB_PWD``, ``Authorization: Bearer`` and the like) is a secret when guessing it is
 expensive.  Its guess cost is the cheapest way to cut it into dictionary
 words, dates, repeats, keyboard walks and brute-force spans, found by dynamic
 programming over its characters.
@@ -45,17 +45,28 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CREDENTIAL = re.compile(
-    r"""\b(?:pwd|pass|passphrase|credentials?|auth|bearer|private_?key|access_?key)["']?\x20?[:=]\x20?["']?([^\s"']{6,})""",
-    re.I | re.A,
+    r"""(?:
+        (?:password|passwd|passphrase|passcode|pwd|secret|token|credentials?|authorization
+          |(?:api|private|access)[_-]?key|(?<![a-z])(?:pass|o?auth))(?:[_-]?key)?
+        ["']?\x20*[:=]\x20*["']?(?:(?:bearer|basic|token)\x20+)?+
+      |(?<![a-z])bearer(?:["']?\x20*[:=]\x20*["']?|\x20+(?=[^\s"']*[0-9]))
+    )((?<=")[^\s"]{6,}|(?<=')[^\s']{6,}|[^\s"']{6,})""",
+    re.I | re.A | re.X,
 )
+# Every credential word has one of these.
+_HINTS = ("pass", "pwd", "secret", "token", "credential", "auth", "key", "bearer")
+#: So many of the words that most documents have are ranked as a guesser's dictionary.
+MOST_WORDS = 20_000
+# A word in lower-case prose, not a value after a colon, an equals sign or "bearer".
+_PROSE_WORD = r"""(?<![\p{L}0-9:=_@./+-])(?<![:=] )(?<![:=]["'])(?<![:=] ["'])(?<!bearer )\p{L}{3,24}(?![\p{L}0-9_@/+=-])"""
 
 
-def _piece_cost(piece: str) -> float:
+def _piece_cost(piece: str, ranks: dict[str, int]) -> float:
     """log10 of the guesses for one span: the cheapest of the patterns it fits, or brute force."""
     lower = piece.lower()
     cost = sum(1.0 if c.isdigit() else 1.42 if c.isalpha() else 1.52 for c in piece)
-    if lower in _RANKS:
-        cost = min(cost, math.log10(_RANKS[lower] + 1) + (0.3 if piece != lower else 0.0))
+    if lower in ranks:
+        cost = min(cost, math.log10(ranks[lower] + 1) + (0.3 if piece != lower else 0.0))
     if len(piece) > 2:
         for size in range(1, len(piece) // 2 + 1):
             if len(piece) % size == 0 and piece == piece[:size] * (len(piece) // size):
@@ -68,39 +79,48 @@ def _piece_cost(piece: str) -> float:
     return cost
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = _RANKS) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` takes, at most ``MAX_COST``."""
     best = [0.0]
     for end in range(1, len(value) + 1):
         first = max(0, end - MAX_PIECE)
         if min(best[first:]) >= MAX_COST:
             return MAX_COST  # every longer segmentation goes on from one of these
-        best.append(min(best[start] + _piece_cost(value[start:end]) for start in range(first, end)))
+        best.append(min(best[start] + _piece_cost(value[start:end], ranks) for start in range(first, end)))
     return min(best[-1], MAX_COST)
 
 
-def find_secrets(text: str) -> list[Span]:
+def word_ranks(df: DataFrame, text: str = "text") -> dict[str, int]:
+    """Ranks of the common passwords, then of the words in the texts by the number of texts that have them."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(_PROSE_WORD), F.lit(0)))
+    counts = df.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    ranked = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(MOST_WORDS).collect()
+    return {row.word: rank for rank, row in enumerate(ranked, len(WORDS) + 1)} | _RANKS
+
+
+def find_secrets(text: str, ranks: dict[str, int] = _RANKS) -> list[Span]:
     """Every secret in a text by start, then kind as listed in ``KINDS``; the score is the value's guess cost."""
-    found = []
-    if ":" in text or "=" in text:
-        assigned = [m for m in _ASSIGN.finditer(text)]
-        found += [("assign", *m.span(), m[1]) for m in assigned if len(m[1]) >= 6]
-        taken = {m.start(1) for m in assigned}
-        found += [
-            ("credential", *m.span(), m[1])
-            for m in _CREDENTIAL.finditer(text)
-            if m.start(1) not in taken and guess_cost(m[1]) >= MIN_COST
-        ]
+    lower = text.lower()
+    named = text if any(hint in lower for hint in _HINTS) else ""
+    found = [("assign", *m.span(), m[1]) for m in _ASSIGN.finditer(named) if len(m[1]) >= 6]
+    taken = {end for _, _, end, _ in found}
+    for m in _CREDENTIAL.finditer(named):
+        value = m[1].rstrip(".,;:)]}>")
+        end = m.start(1) + len(value)
+        # A value that an assignment has up to its last character is listed already.
+        if not taken.intersection((end, m.end())) and guess_cost(value, ranks) >= MIN_COST:
+            found.append(("credential", m.start(), end, value))
     found += [("access", *m.span(), m.group()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span(), m.group()) for m in _HEX.finditer(text)]
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-    return [(kind, start, end, round(guess_cost(value), 3)) for kind, start, end, value in found]
+    return [(kind, start, end, round(guess_cost(value, ranks), 3)) for kind, start, end, value in found]
 
 
 def with_secrets(df: DataFrame, text: str = "text", output: str = "spans") -> DataFrame:
     """Add the secrets found in each whole text.
 
-    Null and empty texts have none.  Repeated rows each keep theirs.  A column
+    Words that many of the texts have are cheap to guess.  Null and empty texts have none.  Repeated rows each keep theirs.  A column
     already named ``output`` is replaced.
     """
-    return df.withColumn(output, spans_column(find_secrets, F.col(text)))
+    ranks = word_ranks(df, text)
+    return df.withColumn(output, spans_column(lambda x: find_secrets(x, ranks), F.col(text)))

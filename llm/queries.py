@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcounts.session import shared_dir
-from llm import chat, context_tree, credentials, decontamination, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans, toxicity
+from llm import byte_pairs, chat, context_tree, credentials, decontamination, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans, toxicity
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -86,12 +86,17 @@ def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     return jaccard.with_groups(_table(spark, tables, "documents").select("doc_id", "text"))
 
 
-def tokenizer_model() -> bytes:
-    """The SentencePiece model in the folder that the environment variable TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def tokenizer_file(name: str) -> bytes:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_model() -> bytes:
+    """The SentencePiece model."""
+    return tokenizer_file("piece_bpe_32k.model")
+
+
 def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """A sampled segmentation of each document into SentencePiece pieces."""
     documents = _table(spark, tables, "documents").select("doc_id", "text")
@@ -99,6 +104,18 @@ def document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     return encoded.select("doc_id", F.size("encoded.pieces").alias("n_pieces"), "encoded.*")
 
 
+def document_token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """The number and digest of each document's byte-pair tokens, and the digest of the bytes they stand for."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.with_token_ids(_table(spark, tables, "documents").select("doc_id", "text"), ranks)
+    return byte_pairs.with_decoded(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        spans.digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Each benchmark item that a document holds, with their similarity."""
     documents = _table(spark, tables, "documents").select("doc_id", "text")

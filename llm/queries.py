@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcounts.session import shared_dir
-from llm import byte_pairs, chat, context_tree, credentials, decontamination, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans, toxicity
+from llm import byte_pairs, chat, context_tree, credentials, decontamination, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans, toxicity, turn_repair
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -80,6 +80,27 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired text of every ``conv_id`` of ``conversations``.
+
+    Those without a row in ``turns`` have no faults and an empty repair.
+    """
+    shared_dir(turns.sparkSession)
+    faults = turn_repair.with_faults(turns).checkpoint()
+    found = turn_repair.repairs(faults).checkpoint()
+    line = F.struct("turn", F.concat("role", F.lit(":"), "text").alias("line"))
+    whole = turn_repair.repaired_turns(faults, found).groupBy("conv_id").agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    whole = whole.select("conv_id", F.array_join("lines.line", "\n").alias("whole"))
+    joined = conversations.select("conv_id").distinct().join(found, "conv_id", "left").join(whole, "conv_id", "left")
+    numbers = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return joined.select(
+        "conv_id",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in numbers],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        spans.digest(F.coalesce("whole", F.lit(""))).alias("repaired_sha256"),
+    )
+
+
 def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     shared_dir(spark)

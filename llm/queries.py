@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcounts.session import shared_dir
-from llm import byte_pairs, chat, context_tree, credentials, decontamination, jaccard, licences, personal_data, quality, sentencepiece_sampling, spans, toxicity, turn_repair
+from llm import byte_pairs, chat, context_tree, credentials, decontamination, jaccard, licences, personal_data, prefix_tree, quality, sentencepiece_sampling, spans, toxicity, turn_repair
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -101,6 +101,13 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
     )
 
 
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The tree of conversation openings, with a digest of the conversations that end at each node."""
+    tree = prefix_tree.prefix_tree(turns, conversations)
+    ends = F.array_join(F.col("ends").cast("array<string>"), ",")
+    return tree.withColumn("ends_sha256", spans.digest(ends)).drop("ends")
+
+
 def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     shared_dir(spark)

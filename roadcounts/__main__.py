@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from roadcounts.plans import cameras, forecasting, loads, logs, surveys
+from roadcounts.plans import cameras, forecasting, loads, logs, network, surveys
 from roadcounts.session import RECOMMENDED_CONF
 
-JOB_MODULES = (surveys, cameras, forecasting, logs, loads)
+JOB_MODULES = (surveys, network, cameras, forecasting, logs, loads)
 
 
 def jobs() -> dict:

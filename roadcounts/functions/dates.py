@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 # A day column label of the wide camera file: x, four-digit year, then the
 # month and the day of month, one or two digits each, joined by underscores.
-DATE_LABEL_PATTERN = r"^x([0-9]{4})_([0-9]{1,2})_([0-9]{1,2})$(?!\n)"
+DATE_LABEL_PATTERN = r"x([0-9]{4})_([0-9]{1,2})_([0-9]{1,2})"
 _DATE_LABEL_RE = re.compile(DATE_LABEL_PATTERN)
 
 
 def iso_date(text: Column) -> Column:
     """A ``YYYY-MM-DD`` text as a date; NULL for NULL or any other text."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$(?!\n)"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def date_key(day: Column) -> Column:
@@ -42,7 +42,7 @@ def shift_days(day: Column, days: int) -> Column:
 
 def parse_label(label: str) -> date:
     """The date a wide-file day label names; ``ValueError`` for any other label."""
-    match = _DATE_LABEL_RE.match(label)
+    match = _DATE_LABEL_RE.fullmatch(label)
     if not match:
         raise ValueError(f"column {label!r} is not a day label of the form xYYYY_MM_DD")
     year, month, day = (int(g) for g in match.groups())
@@ -55,8 +55,9 @@ def parse_label(label: str) -> date:
 def parse_date_label(label: Column) -> Column:
     """Column form of :func:`parse_label`: the named date, failing the task on
     a label that is not a valid day label."""
-    parts = [F.regexp_extract(label, DATE_LABEL_PATTERN, i) for i in (1, 2, 3)]
-    well_formed = label.rlike(DATE_LABEL_PATTERN)
+    whole = rf"^{DATE_LABEL_PATTERN}\z"
+    parts = [F.regexp_extract(label, whole, i) for i in (1, 2, 3)]
+    well_formed = label.rlike(whole)
     iso = F.concat_ws("-", parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0"))
     parsed = F.try_to_date(iso, "yyyy-MM-dd")
     return F.when(well_formed & parsed.isNotNull(), parsed).otherwise(

@@ -16,12 +16,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Groups: 1 year, 2 month, 3 day, 4 hour, 5 minute, 6 second, 7 fraction,
-# 8 offset sign, 9 offset hours, 10 offset minutes.  ``$`` also matches before
-# a final line feed, which the last group rules out.
+# 8 offset sign, 9 offset hours, 10 offset minutes.  ``$`` would also match
+# before a final line ending, ``\z`` matches at the very end only.
 ISO_START_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})"
     r"(?::([0-9]{2})(\.[0-9]+)?)?"
-    r"(?:([+-])([0-9]{2})(?::([0-9]{2}))?)?$(?!\n)"
+    r"(?:([+-])([0-9]{2})(?::([0-9]{2}))?)?\z"
 )
 
 
@@ -56,8 +56,9 @@ def start_epoch_seconds(text: Column) -> Column:
 
 
 def parse_start_time(text: Column) -> Column:
-    """The instant an ISO start time names, in UTC, whole seconds."""
-    return F.timestamp_seconds(start_epoch_seconds(text))
+    """The instant an ISO start time names, in UTC, to the microsecond."""
+    fraction = F.rpad(F.substring(F.regexp_extract(text, r"\.([0-9]+)", 1), 1, 6), 6, "0").cast("long")
+    return F.timestamp_micros(start_epoch_seconds(text) * 1_000_000 + fraction)
 
 
 def time_bucket(text: Column, minutes: int = 15) -> Column:

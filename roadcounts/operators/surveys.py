@@ -11,6 +11,14 @@ from roadcounts.schemas import TRAFFIC_TABLES
 from roadcounts.sources.tables import read_table, row_count_frame
 
 
+def rows_once(raw: DataFrame, *columns) -> DataFrame:
+    """``_id`` and ``columns`` of the survey rows, copies (rows with the same ``_id``) once.
+
+    Only these columns are shuffled, so pass totals rather than the columns they are made of.
+    """
+    return raw.select("_id", *columns).dropDuplicates(["_id"])
+
+
 def location_attributes(locations: DataFrame) -> DataFrame:
     """One ``(location_id, location, lat, lng)`` row per intersection; where
     an id appears on several rows, the row with the smallest ``_id`` wins."""

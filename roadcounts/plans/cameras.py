@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadcounts.operators import impute, reshape
+from roadcounts.operators import camera_stats, impute, reshape
 from roadcounts.operators.camera_stats import anomaly_days, daily_count_quantiles, weekday_profile
 from roadcounts.session import new_work_dir
 from roadcounts.sources.store import TableStore
@@ -211,3 +211,23 @@ def fill_incremental(
 def camera_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed days more than three deviations from the camera's weekday mean."""
     return anomaly_days(_cams(spark, tables_dir))
+
+
+def annual_average_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual average daily traffic per camera and year, unmoved by missing days."""
+    return camera_stats.annual_average(_cams(spark, tables_dir))
+
+
+def monthly_camera_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera and month, the share of days with a count before and after gap filling."""
+    return camera_stats.monthly_coverage(filled_counts(spark, tables_dir))
+
+
+def traffic_change_by_road(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per road and month, how traffic changed against a year before."""
+    return camera_stats.change_by_road(_cams(spark, tables_dir))
+
+
+def gap_fill_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each gap-fill rule is from the truth, by hiding every known count in turn."""
+    return camera_stats.fill_accuracy(_cams(spark, tables_dir))

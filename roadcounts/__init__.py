@@ -13,7 +13,7 @@ Subpackages:
 * ``operators`` -- DataFrame transformations (interval totals, gap filling,
   reshaping, samples, forecasting, training-log parsing, survey checks).
 * ``sources``  -- readers and writers: project tables, CSV by header, whole
-  text files and a small versioned table store with stage-then-swap writes.
+  text files and a folder of stored tables that a failed write leaves as they were.
 * ``plans``    -- jobs of ``(spark, tables_dir)`` that read the project's
   tables and run one report or load end to end.
 * ``streaming`` -- Structured Streaming jobs for files that arrive over time.

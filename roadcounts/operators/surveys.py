@@ -202,3 +202,44 @@ def location_name_variants(raw: DataFrame, metadata: DataFrame, locations: DataF
         F.sum("n").alias("rows"),
     )
     return per_id.where(F.col("spellings") > 1)
+
+
+def intersection_directory(locations: DataFrame, metadata: DataFrame) -> DataFrame:
+    """One record per intersection, from its surveys and then its rows in ``locations``.
+
+    Surveys count from the newest on: by ``count_date`` text, then by ``_id``.
+    The newest gives the name and the signal number, and the date it was
+    surveyed.  A position, or a centreline, comes as a pair from the newest
+    survey that has both values.  What no survey tells comes from
+    ``locations``, the smallest ``_id`` first.  ``surveys`` counts surveys.
+
+    Both tables are reduced to one row per intersection before they meet.
+    """
+    def pairs(first, order) -> list:
+        """The first position and the first centreline that have both values."""
+        named = {"position": ("lng", "lat"), "centreline": ("centreline_type", "centreline_id")}
+        whole = {name: F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), order) for name, (a, b) in named.items()}
+        return [first(F.struct(*columns), whole[name]).alias(name) for name, columns in named.items()]
+
+    newest = F.struct("count_date", "_id")
+    found = metadata.groupBy("location_id").agg(
+        F.max_by(F.struct("location", "px", F.col("count_date").alias("latest_count_date")), newest).alias("own"),
+        *pairs(F.max_by, newest),
+        F.count("*").alias("surveys"),
+    )
+    listed = locations.groupBy("location_id").agg(
+        F.min_by(F.struct("location", "px", "latest_count_date"), "_id").alias("own"), *pairs(F.min_by, F.col("_id"))
+    )
+    both = found.alias("s").join(listed.alias("l"), "location_id", "full")
+    own, position, centreline = (F.coalesce(f"s.{c}", f"l.{c}") for c in ("own", "position", "centreline"))
+    return both.select(
+        "location_id",
+        own["location"].alias("location"),
+        position["lng"].alias("lng"),
+        position["lat"].alias("lat"),
+        centreline["centreline_type"].alias("centreline_type"),
+        centreline["centreline_id"].alias("centreline_id"),
+        own["px"].alias("px"),
+        own["latest_count_date"].alias("latest_count_date"),
+        F.coalesce("surveys", F.lit(0)).alias("surveys"),
+    )

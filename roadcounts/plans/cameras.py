@@ -11,7 +11,7 @@ from roadcounts.operators import camera_stats, impute, reshape
 from roadcounts.operators.camera_stats import anomaly_days, daily_count_quantiles, weekday_profile
 from roadcounts.session import new_work_dir
 from roadcounts.sources.store import TableStore
-from roadcounts.sources.tables import csv_export, csv_scan, read_table
+from roadcounts.sources.tables import csv_export, csv_text, read_table
 
 # The camera and day of the point lookup report.
 LOOKUP_CAMERA = "tc-0050001"
@@ -95,13 +95,9 @@ def camera_outage_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replace_with_filled(store: TableStore, name: str = "cam_counts") -> DataFrame:
     """Replace the stored camera table ``name`` with its gap-filled rows.
 
-    The filled rows are written as a new version in full before it becomes
-    current, so a failed write leaves the old table readable; once the new
-    version is committed, the old data is removed if this store wrote it.
-    Returns the new table read back.
+    A failed run leaves the old table readable.  Returns the new table read back.
     """
-    filled = impute.fill_gaps(store.read(name))
-    store.write(name, filled, retire_previous=True)
+    store.write(name, impute.fill_gaps(store.read(name)))
     return store.read(name)
 
 
@@ -137,7 +133,7 @@ def ingest_camera_wide(store: TableStore, wide: DataFrame, name: str = "cam_coun
 
 def ingest_camera_csv(store: TableStore, path: str, name: str = "cam_counts") -> DataFrame:
     """Append a wide camera CSV, one column per day, to the stored table ``name``."""
-    return ingest_camera_wide(store, csv_scan(store.spark, path), name)
+    return ingest_camera_wide(store, csv_text(store.spark, path), name)
 
 
 def ingest_camera_file(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -146,6 +142,24 @@ def ingest_camera_file(spark: SparkSession, tables_dir: str, store: TableStore |
     return ingest_camera_wide(store, read_table(spark, tables_dir, "camera_wide"))
 
 
+def repair_camera_csv(store: TableStore, source: str, target: str, name: str = "cam_counts") -> DataFrame:
+    """Take the wide camera CSV at ``source`` to a gap-filled wide CSV at ``target``.
+
+    The file's header names the days.  Its long rows replace the stored camera
+    table ``name`` and are gap-filled there, so later jobs find them; then the
+    table is written in wide form.  Returns the written file read back, one
+    row per camera and day.  A day label that is no date, or WKT that is no
+    point, fails the job.
+    """
+    store.write(name, reshape.ingest_wide(csv_text(store.spark, source)))
+    filled = replace_with_filled(store, name)
+    attributes = ["cam_id", "lat", "lon", "cam_road"]
+    wide = reshape.export_wide(filled, label_style="x")
+    csv_export(wide.select(*attributes, *[c for c in wide.columns if c not in attributes]), target)
+    written = reshape.unpivot_counts(csv_text(store.spark, target), attributes)
+    return written.withColumns({c: F.col(c).cast("double") for c in ("lat", "lon")})
+
+
 def approx_camera_daily_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of each camera's observed counts."""
     return daily_count_quantiles(_cams(spark, tables_dir))
@@ -175,37 +189,36 @@ def fill_incremental(
 
     A camera's filled values depend only on that camera's own rows, so only
     the cameras the batch touches are filled again, over all their stored
-    observed rows; every other camera's filled rows are carried over.  The
-    result equals a full gap fill of all rows received so far.  A batch id
-    already applied is skipped, so a rerun after a stop changes nothing.  A
-    batch that repeats a camera-day, its own or a stored one, is refused
-    before anything is written.
+    observed rows, and only their rows are written.  The result equals a full
+    gap fill of all rows received so far.  A batch id already applied is
+    skipped, so a rerun after a stop changes nothing.  A batch that repeats a
+    camera-day, its own or a stored one, is refused before anything is written.
     """
-    head, stored = store.current(filled), store.current(observed)
-    if head is not None and batch_id in head.batches:
-        return store.read(filled)
-    if stored is None or batch_id not in stored.batches:
+    if batch_id not in store.batches(observed):
         days = batch.where(F.col("cam_id").isNotNull()).groupBy("cam_id", "count_date").count()
         repeated = days.where("count > 1")
-        if stored is not None:
+        if store.exists(observed):
             known = store.read(observed).select("cam_id", "count_date")
             repeated = repeated.unionByName(days.join(known, ["cam_id", "count_date"], "left_semi"))
         if not repeated.isEmpty():
             raise ValueError(f"batch {batch_id} refused: it repeats a camera-day")
-    store.append(observed, batch, batch=batch_id)
-    rows = store.read(observed)
-    touched = batch.where(F.col("cam_id").isNotNull()).select("cam_id").distinct()
-    refilled = impute.fill_gaps(rows.join(touched, "cam_id", "left_semi"))
-    no_camera = impute.fill_gaps(batch.where(F.col("cam_id").isNull()))
-    if head is None:
-        result = refilled.unionByName(no_camera)
-        batches = [batch_id]
-    else:
-        kept = store.read(filled).join(touched, "cam_id", "left_anti")
-        result = kept.unionByName(refilled).unionByName(no_camera)
-        batches = head.batches + [batch_id]
-    store.write(filled, result, batches=batches, retire_previous=True)
-    return store.read(filled)
+        store.append(observed, batch, batch=batch_id)
+    applied = store.batches(filled)
+    if batch_id not in applied:
+        touched = batch.where(F.col("cam_id").isNotNull()).select("cam_id").distinct()
+        refilled = impute.fill_gaps(store.read(observed).join(touched, "cam_id", "left_semi"))
+        no_camera = impute.fill_gaps(batch.where(F.col("cam_id").isNull()))
+        rows = refilled.unionByName(no_camera).withColumn("fill_number", F.lit(len(applied)))
+        store.append(filled, rows, batch=batch_id)
+    return filled_so_far(store, filled)
+
+
+def filled_so_far(store: TableStore, filled: str = "cam_counts_filled") -> DataFrame:
+    """The table that ``fill_incremental`` keeps: each camera's rows as last filled."""
+    rows = store.read(filled)
+    last = rows.where(F.col("cam_id").isNotNull()).groupBy("cam_id").agg(F.max("fill_number").alias("fill_number"))
+    known = rows.join(last, ["cam_id", "fill_number"], "left_semi")
+    return known.unionByName(rows.where(F.col("cam_id").isNull())).drop("fill_number")
 
 
 def camera_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:

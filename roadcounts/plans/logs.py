@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadcounts.operators import logs
+from roadcounts.session import shared_dir
 from roadcounts.sources.store import TableStore
 from roadcounts.sources.tables import read_table, text_scan
 
@@ -43,10 +44,11 @@ def load_log_folder(spark: SparkSession, folder: str, store: TableStore) -> Data
     """Parse every log file under ``folder`` in one job into three stored tables.
 
     Each file is read whole (line endings kept) with its path relative to
-    ``folder`` as ``run``.  Writes ``log_parameters``, ``log_epochs`` and
+    ``folder`` as ``run``; the folder is read once.  Writes ``log_parameters``, ``log_epochs`` and
     ``parameter_summary`` and returns the stored epoch table read back.
     """
-    files = text_scan(spark, folder)
+    shared_dir(spark)
+    files = text_scan(spark, folder).checkpoint()
     store.write("log_parameters", logs.log_parameters(files))
     store.write("log_epochs", logs.log_epochs(files))
     store.write("parameter_summary", logs.parameter_summary(files))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadcounts.functions.counts import vehicle_total
 from roadcounts.operators import camera_stats, movements, places, surveys
+from roadcounts.session import shared_dir
 from roadcounts.sources.tables import read_table
 
 SENSORS = 100
@@ -23,6 +24,7 @@ def site_demand(raw: DataFrame) -> DataFrame:
 
 def sensor_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 intersections where sensors cover the most traffic, in the order in which to install them."""
+    shared_dir(spark)
     sites = surveys.location_attributes(read_table(spark, tables_dir, "locations")).where("lat is not null and lng is not null")
     sites = sites.select(F.col("location_id").alias("id"), "lat", "lng").checkpoint()
     demand = site_demand(read_table(spark, tables_dir, "raw_data")).withColumnRenamed("location_id", "place")

@@ -1,188 +1,85 @@
-"""A folder of named Parquet tables with versioned, stage-then-swap writes.
-
-Plain Parquet has no atomic replace: overwriting a path while the same plan
-reads it fails and leaves the path empty, and a directory swap is not atomic
-on object stores.  Each table is therefore a folder of immutable data
-folders plus one small commit record per version::
-
-    <root>/<name>/v000001-<id>/...   data written by one job
-    <root>/<name>/_commits/000001-<id> JSON: version, data folder, merged batches
-
-A write goes to a new data folder first; only when Spark has committed the
-whole job is the commit record created.  Readers take the newest committed
-version, so a failed or interrupted write leaves the previous table readable
-and unchanged.  A replace may then retire the data it superseded, but only
-data folders that the same store object wrote in the same run.  A replace starts a version with one data folder; an append
-adds one folder to those already current, so nothing stored is rewritten.
-A record names only what its own write added; the current version follows
-from all records together, so a record stays small however long the history.  Superseded data folders stay on disk until an
-operator removes them, and so do folders of writes that failed before their
-commit (each attempt writes to a folder with a unique suffix, so a retry
-never collides with a failed attempt; the same holds for commit records, and
-a record whose write did not complete holds no rows and is ignored).  The record also carries the ids of
-the batches merged or appended into the table, which makes merges and
-appends idempotent across restarts.  The store assumes one writer per table.
+"""Named Parquet tables in one folder, partitioned by the load that wrote their rows.
+
+A table is a plain partitioned Parquet folder::
+
+    <root>/<name>/load_version=3/load_batch=may/load_run=5f0c.../part-....parquet
+
+Replacing a table writes the next version, appending adds a batch to the newest
+one, and readers take the newest version.  Spark leaves its ``_SUCCESS`` file
+only when a write is complete, and loads without one are not read, so a failed
+or interrupted write leaves the table as it was.  Nothing is ever deleted or
+written over; whoever runs the jobs removes old versions when they like.  One
+writer per table is assumed.
 """
 
 from __future__ import annotations
 
-import json
+import re
 import uuid
-from dataclasses import dataclass, field
-from functools import reduce
+from urllib.parse import quote, unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# ``replaces`` starts the list of data folders afresh, ``resets`` that of batch ids.
-_COMMIT_SCHEMA = (
-    "version INT, paths ARRAY<STRING>, batches ARRAY<STRING>, partition_by ARRAY<STRING>, "
-    "replaces BOOLEAN, resets BOOLEAN"
-)
 
-
-@dataclass
-class TableVersion:
-    version: int
-    paths: list[str]
-    batches: list[str] = field(default_factory=list)
-    partition_by: list[str] = field(default_factory=list)
+_LOAD = re.compile(r".*/load_version=([0-9]+)/load_batch=([^/]*)/load_run=[^/]*")
+_LOAD_COLUMNS = ("load_version", "load_batch", "load_run")
 
 
 class TableStore:
-    """Named tables under one shared folder ``root``."""
+    """The tables under one shared folder ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Data folders this store object wrote; only these may be retired.
-        self._written: set[str] = set()
-
-    def _table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def current(self, name: str) -> TableVersion | None:
-        """The newest committed version of ``name``, or None if absent."""
-        try:
-            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self._table_dir(name)}/_commits/*")
-            rows = commits.where(F.col("version").isNotNull()).orderBy("version").collect()
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        head = None
-        for row in rows:
-            if head is None or row["replaces"]:
-                head = TableVersion(row["version"], [], [] if head is None else head.batches, row["partition_by"])
-            if row["resets"]:
-                head.batches = []
-            head.version = row["version"]
-            head.paths += row["paths"]
-            head.batches += row["batches"]
-        return head
+
+    def _newest(self, name: str) -> tuple[int, dict[str, list[str]]]:
+        """The newest version of a table, 0 if there is none, and the folders of its batches' complete loads."""
+        jvm = self.spark.sparkContext._jvm
+        done = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/load_version=*/load_batch=*/load_run=*/_SUCCESS")
+        found = done.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+        loads = sorted(_LOAD.match(file.getPath().getParent().toString()).group(0, 1, 2) for file in found)
+        newest, batches = max((int(version) for _, version, _ in loads), default=0), {}
+        for folder, version, batch in loads:
+            if int(version) == newest:
+                batches.setdefault(unquote(batch), []).append(folder)
+        return newest, batches
 
     def exists(self, name: str) -> bool:
-        return self.current(name) is not None
+        return self._newest(name)[0] > 0
+
+    def batches(self, name: str) -> list[str]:
+        """The ids of the batches in the newest version of ``name``."""
+        return sorted(self._newest(name)[1])
 
     def read(self, name: str) -> DataFrame:
-        """The rows of the newest committed version of ``name``."""
-        head = self.current(name)
-        if head is None:
+        """The rows of the newest version of ``name``."""
+        version, batches = self._newest(name)
+        if not version:
             raise LookupError(f"no stored table {name!r} under {self.root}")
-        if not head.partition_by:
-            return self.spark.read.parquet(*head.paths)
-        # Partition columns are found below each data folder by itself.
-        parts = [self.spark.read.parquet(path) for path in head.paths]
-        return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-
-    def _commit(
-        self, name: str, version: int, path: str, batches: list[str], partition_by: list[str], replaces: bool, resets: bool
-    ) -> None:
-        record = json.dumps(
-            {
-                "version": version,
-                "paths": [path],
-                "batches": batches,
-                "partition_by": partition_by,
-                "replaces": replaces,
-                "resets": resets,
-            }
-        )
-        (
-            self.spark.createDataFrame([(record,)], "value STRING")
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .text(f"{self._table_dir(name)}/_commits/{version:06d}-{uuid.uuid4().hex[:12]}")
-        )
-
-    def _next(self, name: str) -> tuple[TableVersion | None, int, str]:
-        head = self.current(name)
-        version = 1 if head is None else head.version + 1
-        return head, version, f"{self._table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:12]}"
-
-    def write(
-        self,
-        name: str,
-        df: DataFrame,
-        partition_by: list[str] | None = None,
-        batches: list[str] | None = None,
-        retire_previous: bool = False,
-    ) -> TableVersion:
-        """Replace ``name`` with the rows and schema of ``df``.
-
-        The new data is written in full before it becomes current; if the
-        write fails, the previous version stays current and readable.
-        ``batches`` replaces the list of merged batch ids (kept when None).
-        With ``retire_previous``, the data folders of the replaced version
-        are removed after the new version is committed, provided this store
-        object wrote all of them itself; otherwise they are left in place.
-        """
-        head, version, path = self._next(name)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._written.add(path)
-        known = head.batches if head is not None else []
-        batches = known if batches is None else batches
-        resets = batches[: len(known)] != known
-        added = batches if resets else batches[len(known) :]
-        self._commit(name, version, path, added, partition_by or [], replaces=True, resets=resets)
-        if retire_previous and head is not None and all(p in self._written for p in head.paths):
-            self._remove(head.paths)
-        return TableVersion(version, [path], list(batches), partition_by or [])
-
-    def _remove(self, paths: list[str]) -> None:
-        """Delete data folders that this store object wrote."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for p in paths:
-            hadoop_path = jvm.org.apache.hadoop.fs.Path(p)
-            hadoop_path.getFileSystem(conf).delete(hadoop_path, True)
-            self._written.discard(p)
-
-    def append(self, name: str, df: DataFrame, batch: str | None = None) -> TableVersion:
-        """Add the rows of ``df`` to ``name`` with no key check, partitioned as
-        the table is.  Creates the table if it is absent.
-
-        Without ``batch`` a rerun adds the rows again.  With a ``batch`` id the
-        append happens once: an id already recorded in the table is skipped,
-        so a replayed batch after a restart adds nothing.
+        folders = [folder for batch in batches.values() for folder in batch]
+        table = folders[0].partition("/load_version=")[0]
+        return self.spark.read.option("basePath", table).parquet(*folders).drop(*_LOAD_COLUMNS)
+
+    def _load(self, name: str, df: DataFrame, version: int, batch: str, partition_by: list[str]) -> None:
+        run = uuid.uuid4().hex[:12]
+        path = f"{self.root}/{name}/load_version={version}/load_batch={quote(batch, safe='')}/load_run={run}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Replace ``name`` with the rows and schema of ``df``, which may read the table itself."""
+        self._load(name, df, self._newest(name)[0] + 1, "all", partition_by or [])
+
+    def append(self, name: str, df: DataFrame, batch: str | None = None, partition_by: list[str] | None = None) -> None:
+        """Add the rows of ``df`` to ``name`` with no key check; the table is created if it is absent.
+
+        Without ``batch`` a rerun adds the rows again.  A ``batch`` id that the
+        table holds already is skipped, so a replay after a restart adds
+        nothing.  ``partition_by`` must be that of the table.
         """
-        head, version, path = self._next(name)
-        if batch is not None and head is not None and batch in head.batches:
-            return head
-        head = head or TableVersion(0, [])
-        df.write.mode("errorifexists").partitionBy(*head.partition_by).parquet(path)
-        self._written.add(path)
-        added = [batch] if batch is not None else []
-        self._commit(name, version, path, added, head.partition_by, replaces=False, resets=False)
-        return TableVersion(version, head.paths + [path], head.batches + added, head.partition_by)
-
-    def create_if_absent(self, name: str, schema) -> TableVersion:
+        version, batches = self._newest(name)
+        if batch is None or batch not in batches:
+            self._load(name, df, max(1, version), batch or "more", partition_by or [])
+
+    def create_if_absent(self, name: str, schema) -> None:
         """Create ``name`` empty with ``schema`` unless it already exists."""
-        head = self.current(name)
-        if head is not None:
-            return head
-        return self.write(name, self.spark.createDataFrame([], schema), batches=[])
+        if not self.exists(name):
+            self.write(name, self.spark.createDataFrame([], schema))

@@ -45,16 +45,66 @@ def csv_scan(
 ) -> DataFrame:
     """Read CSV files with a header, binding each file's columns by its own header.
 
-    Fields are read as text, the missing-value markers become NULL, and each
-    declared column is cast to its declared type.  Without a ``schema`` every
-    column of the files is returned as text.  The column order of a file does
-    not matter; a header without a declared column fails.  Text is kept byte
-    for byte (no trimming).  ``multi_line`` allows quoted line breaks at the
-    cost of reading each file in one task.
+    The missing-value markers become NULL, and each declared column is cast to
+    its declared type.  Without a ``schema`` every column gets the type that
+    all its values allow, see :func:`column_types`.  The column order of a file
+    does not matter; a header without a declared column fails.  Text is kept
+    byte for byte (no trimming).  ``multi_line`` allows quoted line breaks at
+    the cost of reading each file in one task.
     """
+    if schema is None:
+        text = csv_text(spark, path, missing_markers, multi_line)
+        return with_types(text, column_types(text))
     markers = list(missing_markers)
     parts = [_csv_files(spark, files, schema, markers, multi_line) for files in _files_by_header(spark, path)]
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=schema is None), parts)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def csv_text(
+    spark: SparkSession,
+    path: str | Iterable[str],
+    missing_markers: Iterable[str] = CSV_MISSING_MARKERS,
+    multi_line: bool = False,
+) -> DataFrame:
+    """As :func:`csv_scan`, with every column of the files as text."""
+    markers = list(missing_markers)
+    parts = [_csv_files(spark, files, None, markers, multi_line) for files in _files_by_header(spark, path)]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
+_WHOLE = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def column_types(text: DataFrame) -> dict[str, tuple[str, int]]:
+    """The type and the number of missing values of each text column, in order.
+
+    A column is ``bigint`` if all its values are whole numbers that fit 64
+    bits, else ``double`` if all are numbers, else ``string``; one without
+    values is ``double``.  Every row decides.  Cells are combined by column
+    before the shuffle, so a file with thousands of columns is one small
+    aggregation.
+    """
+    cells = text.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in text.columns])).alias("at", "value"))
+    value = F.col("value")
+    whole = value.rlike(_WHOLE) & value.try_cast("bigint").isNotNull()
+    found = cells.groupBy("at").agg(
+        F.count_if(value.isNull()).alias("missing"),
+        F.min(whole).alias("whole"),
+        F.min(value.rlike(_NUMBER)).alias("number"),
+    )
+    by_place = {row["at"]: row for row in found.collect()}
+    types = {}
+    for at, column in enumerate(text.columns):
+        row = by_place.get(at)
+        kind = "double" if row is None or row["whole"] is None else "bigint" if row["whole"] else "double" if row["number"] else "string"
+        types[column] = (kind, row["missing"] if row else 0)
+    return types
+
+
+def with_types(text: DataFrame, types: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """The text columns cast to the types that :func:`column_types` found."""
+    return text.select([F.col(f"`{c}`").cast(kind).alias(c) for c, (kind, _) in types.items()])
 
 
 def _files_by_header(spark: SparkSession, path: str | Iterable[str]) -> list[str | list[str]]:

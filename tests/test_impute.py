@@ -232,4 +232,4 @@ def test_incremental_fill_equals_a_full_fill(spark):
     camera_plans.fill_incremental(store, later, "two")
     expected = impute.fill_gaps(df.where((df.count_date < cut) | (df.cam_id == "c0")))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
-    assert store.read("cam_counts_filled").count() == expected.count()
+    assert camera_plans.filled_so_far(store).count() == expected.count()

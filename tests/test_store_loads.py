@@ -1,4 +1,4 @@
-"""The versioned table store and the loading jobs built on it."""
+"""The folder of stored tables and the loading jobs built on it."""
 
 from __future__ import annotations
 
@@ -149,18 +149,23 @@ def test_batch_appends_happen_once(spark, store):
     assert store.read("p").count() == 6
 
 
-def test_replace_retires_only_its_own_data(spark, store, tmp_path):
+def test_an_interrupted_write_is_not_read(spark, store):
+    import glob
     import os
 
-    first = store.write("t", three_rows(spark))
-    store.write("t", three_rows(spark).where(F.col("k") > 1), retire_previous=True)
-    assert not os.path.exists(first.paths[0])
-    assert store.read("t").count() == 2
-    # A second store object over the same folder did not write the current data.
-    other = TableStore(spark, store.root)
-    kept = other.current("t").paths[0]
-    other.write("t", three_rows(spark), retire_previous=True)
-    assert os.path.exists(kept)
+    store.write("t", three_rows(spark))
+    store.append("t", three_rows(spark), batch="b1")
+    # Made up: the second load stopped while its files were being put in place.
+    os.remove(glob.glob(f"{store.root}/t/*/load_batch=b1/*/_SUCCESS")[0])
+    assert store.read("t").count() == 3 and store.batches("t") == ["all"]
+    store.append("t", three_rows(spark), batch="b1")
+    assert store.read("t").count() == 6
+
+
+def test_a_table_can_become_empty(spark, store):
+    store.write("t", three_rows(spark))
+    store.write("t", three_rows(spark).limit(0))
+    assert store.read("t").columns == ["k", "v"] and store.read("t").count() == 0
 
 
 def test_prefix_filter_prunes_year_partitions(spark, sf001, store):
@@ -177,20 +182,10 @@ def test_prefix_filter_prunes_year_partitions(spark, sf001, store):
 
 def test_appends_keep_a_table_partitioned(spark, store):
     store.write("t", three_rows(spark), partition_by=["k"])
-    sizes = []
-    for batch in ("b1", "b2", "b3"):
-        store.append("t", three_rows(spark), batch=batch)
-        records = spark.read.text(f"{store.root}/t/_commits/*")
-        sizes.append(records.agg(F.max(F.length("value"))).first()[0])
-    assert store.read("t").groupBy("k").count().where("count = 4").count() == 3
-    assert store.current("t").batches == ["b1", "b2", "b3"] and sizes[0] == sizes[-1]
-
-
-def test_an_unreadable_record_does_not_mean_absent(spark, store, monkeypatch):
-    store.write("t", three_rows(spark))
-    monkeypatch.setattr("roadcounts.sources.store._COMMIT_SCHEMA", "other INT")
-    with pytest.raises(PySparkException):
-        store.current("t")
+    for batch in ("b1", "b#2", "b1"):
+        store.append("t", three_rows(spark), batch=batch, partition_by=["k"])
+    assert store.read("t").groupBy("k").count().where("count = 3").count() == 3
+    assert store.batches("t") == ["all", "b#2", "b1"]
 
 
 def test_csv_files_of_one_folder_are_bound_by_their_own_headers(spark, tmp_path):

@@ -160,3 +160,50 @@ SELECT o.cam_id, o.count_date, o.count_num, s.m AS weekday_mean, s.sd AS weekday
 FROM o JOIN s USING (cam_id, wd)
 WHERE s.sd > 0 AND abs((o.count_num - s.m) / s.sd) > 3.0
 """
+
+ANNUAL_AVERAGE_DAILY_TRAFFIC = """
+SELECT cam_id, year, CAST(sum(n) AS INT) AS days, avg(mean) AS aadt
+FROM (SELECT cam_id, year, weekday, sum(n) AS n, avg(mean) AS mean, list(month) AS months
+      FROM (SELECT cam_id, year(count_date) AS year, month(count_date) AS month, dayofweek(count_date) AS weekday,
+                   count(*) AS n, avg(count_num) AS mean
+            FROM cam_counts WHERE cam_id IS NOT NULL AND count_num IS NOT NULL GROUP BY ALL) c
+      GROUP BY 1, 2, 3) w
+GROUP BY 1, 2 HAVING count(*) = 7 AND len(list_distinct(flatten(list(months)))) = 12
+"""
+
+MONTHLY_CAMERA_COVERAGE = f"""
+WITH filled AS ({FILL_CAMERA_GAPS}),
+months AS (
+  SELECT cam_id, CAST(unnest(generate_series(date_trunc('month', min(count_date)), date_trunc('month', max(count_date)),
+                                             INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM cam_counts WHERE cam_id IS NOT NULL GROUP BY 1),
+counted AS (
+  SELECT m.cam_id, m.month, day(last_day(m.month)) AS days, count(*) FILTER (fill_rule = 0) AS observed, count(count_num) AS after_fill
+  FROM months m LEFT JOIN filled f ON f.cam_id = m.cam_id AND date_trunc('month', f.count_date) = m.month GROUP BY 1, 2)
+SELECT *, observed / days, after_fill / days FROM counted
+"""
+
+TRAFFIC_CHANGE_BY_ROAD = """
+SELECT upper(trim(regexp_replace(c.cam_road, ' +', ' ', 'g'))) AS road, CAST(date_trunc('month', c.count_date) AS DATE) AS month,
+       count(DISTINCT c.cam_id), count(*), CAST(sum(c.count_num) AS BIGINT), CAST(sum(b.count_num) AS BIGINT),
+       sum(c.count_num) / nullif(sum(b.count_num), 0)
+FROM cam_counts c JOIN cam_counts b ON b.cam_id = c.cam_id AND b.count_date = c.count_date - 364
+WHERE c.count_num IS NOT NULL AND b.count_num IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def _accuracy(rule: int) -> str:
+    earlier = "".join(f" AND d{r}.count_num IS NULL" for r in range(1, rule))
+    joins = " ".join(
+        f"LEFT JOIN cam_counts d{r} ON d{r}.cam_id = c.cam_id AND d{r}.count_date = {DONOR_DATES[r]}" for r in range(1, rule + 1)
+    )
+    used = f"d{rule}.count_num IS NOT NULL{earlier}"
+    error = f"d{rule}.count_num - c.count_num"
+    return f"""
+SELECT {rule} AS fill_rule, count({error}) AS n, avg({error}), avg(abs({error})),
+       count(*) FILTER ({used}), avg(abs({error})) FILTER ({used})
+FROM cam_counts c {joins} WHERE c.cam_id IS NOT NULL AND c.count_num IS NOT NULL
+"""
+
+
+GAP_FILL_ACCURACY = " UNION ALL ".join(_accuracy(rule) for rule in range(1, 15))

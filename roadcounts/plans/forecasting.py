@@ -36,14 +36,14 @@ class ModelInputs:
     nodes: DataFrame
 
 
-def model_inputs(spark: SparkSession, tables_dir: str) -> ModelInputs:
-    """The filled series on its calendar, with the weights and the graph."""
+def model_inputs(spark: SparkSession, tables_dir: str, rules=impute.ALL_RULES) -> ModelInputs:
+    """The series filled by ``rules`` on its calendar, with the weights and the graph."""
     cams = read_table(spark, tables_dir, "cam_counts")
     start, end = samples.calendar_bounds(cams)
     days = 0 if start is None else (end - start).days + 1
     series = None
     if days:
-        filled = impute.fill_gaps(cams)
+        filled = impute.fill_gaps(cams, rules)
         series = samples.dense_series(filled, F.col("count_num"), start, days, missing_as=0.0)
     weights = read_table(spark, tables_dir, "model_weights")
     # Every known camera has a row on each calendar day of the dense series.
@@ -168,6 +168,31 @@ def forecast_backtest_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def forecast_vs_last_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute error per camera and step of the forecaster, and of repeating last week.
+
+    Gaps are filled from earlier days only, so neither forecast sees the
+    future.  Both are compared with the observed counts of the same days.
+    """
+    m = model_inputs(spark, tables_dir, impute.PAST_RULES)
+    if m.days < samples.WINDOW_DAYS + samples.HORIZON_DAYS:
+        return _empty(spark, "node_id STRING, step INT, n BIGINT, model_mae DOUBLE, last_week_mae DOUBLE")
+    windows = _windows(m, reused=True)
+    predicted = _dated(forecast.linear_head(_mixed(m, windows), m.shared), m.start)
+    week_before = F.slice("x", samples.WINDOW_DAYS - 6, samples.HORIZON_DAYS)
+    repeated = windows.select("sample_idx", "node_id", F.posexplode(week_before).alias("step", "last_week"))
+    repeated = repeated.withColumn("step", F.col("step") + 1)
+    observed = read_table(spark, tables_dir, "cam_counts").where("count_num is not null").select(
+        F.col("cam_id").alias("node_id"), F.col("count_date").alias("target_date"), "count_num"
+    )
+    joined = predicted.join(repeated, ["sample_idx", "node_id", "step"]).join(observed, ["node_id", "target_date"])
+    return joined.groupBy("node_id", "step").agg(
+        F.count("*").alias("n"),
+        F.avg(F.abs(F.col("prediction") - F.col("count_num"))).alias("model_mae"),
+        F.avg(F.abs(F.col("last_week") - F.col("count_num"))).alias("last_week_mae"),
+    )
+
+
 def sensor_graph_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable in- and out-edges, unknown targets and self-loops per camera."""
     cams = read_table(spark, tables_dir, "cam_counts")

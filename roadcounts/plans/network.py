@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadcounts.functions.counts import vehicle_total
-from roadcounts.operators import camera_stats, movements, places, surveys
+from roadcounts.operators import annual, camera_stats, graph, movements, places, surveys
 from roadcounts.session import shared_dir
 from roadcounts.sources.tables import read_table
 
@@ -41,6 +41,17 @@ def build_sensor_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near.select(F.col("near_id").alias("src"), F.col("id").alias("dst"), "distance_m")
 
 
+def movable_cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cameras whose traffic a neighbour already tells, in the order in which they can be moved."""
+    edges = build_sensor_graph(spark, tables_dir)
+    return graph.stand_ins(graph.change_correlation(edges, read_table(spark, tables_dir, "cam_counts")))
+
+
+def survey_annual_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average daily traffic over the year at every surveyed intersection, from surveys of a few hours."""
+    return annual.from_surveys(read_table(spark, tables_dir, "raw_data"), read_table(spark, tables_dir, "cam_counts"))
+
+
 def signal_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intersections without a signal, and whether eight hours of a survey are busy enough for one."""
     return movements.signal_candidates(read_table(spark, tables_dir, "raw_data"), read_table(spark, tables_dir, "locations"))

@@ -28,12 +28,16 @@ def bind_by_name(df: DataFrame, schema: T.StructType, source: str = "input") ->
     return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _typed_from_text(text, data_type: T.DataType):
-    """A CSV text field as ``data_type``.  Integral columns go through a
-    decimal so that whole numbers written as ``12.0`` read as 12."""
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _typed_from_text(text: str, data_type: T.DataType) -> str:
+    """SQL for a CSV text field as ``data_type``.  Integral columns go through
+    a decimal so that whole numbers written as ``12.0`` read as 12."""
     if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return text.cast(T.DecimalType(38, 10)).cast(data_type)
-    return text.cast(data_type)
+        text = f"CAST({text} AS DECIMAL(38, 10))"
+    return f"CAST({text} AS {data_type.simpleString()})"
 
 
 def csv_scan(
@@ -85,7 +89,7 @@ def column_types(text: DataFrame) -> dict[str, tuple[str, int]]:
     before the shuffle, so a file with thousands of columns is one small
     aggregation.
     """
-    cells = text.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in text.columns])).alias("at", "value"))
+    cells = text.select(F.posexplode(F.array([_quoted(c) for c in text.columns])).alias("at", "value"))
     value = F.col("value")
     whole = value.rlike(_WHOLE) & value.try_cast("bigint").isNotNull()
     found = cells.groupBy("at").agg(
@@ -104,7 +108,7 @@ def column_types(text: DataFrame) -> dict[str, tuple[str, int]]:
 
 def with_types(text: DataFrame, types: Mapping[str, tuple[str, int]]) -> DataFrame:
     """The text columns cast to the types that :func:`column_types` found."""
-    return text.select([F.col(f"`{c}`").cast(kind).alias(c) for c, (kind, _) in types.items()])
+    return text.selectExpr(*[f"CAST({_quoted(c)} AS {kind}) AS {_quoted(c)}" for c, (kind, _) in types.items()])
 
 
 def _files_by_header(spark: SparkSession, path: str | Iterable[str]) -> list[str | list[str]]:
@@ -135,19 +139,21 @@ def _csv_files(spark: SparkSession, path, schema: T.StructType | None, markers:
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks declared columns: {', '.join(missing)}")
+    # Written as SQL text, which costs far less than column objects for files with thousands of columns.
+    absent = ", ".join("'" + m.replace("\\", "\\\\").replace("'", "\\'") + "'" for m in markers)
     cols = []
     for field in schema.fields:
-        text = F.col(f"`{field.name}`")
-        cleaned = F.when(~text.isin(markers), text)
-        cols.append(_typed_from_text(cleaned, field.dataType).alias(field.name))
-    return raw.select(cols)
+        name = _quoted(field.name)
+        cleaned = f"CASE WHEN {name} NOT IN ({absent}) THEN {name} END" if markers else name
+        cols.append(f"{_typed_from_text(cleaned, field.dataType)} AS {name}")
+    return raw.selectExpr(*cols)
 
 
 def csv_export(df: DataFrame, path: str, key: str | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header, ``key`` first; NULL is an empty field."""
     cols = df.columns if key is None else [key] + [c for c in df.columns if c != key]
     (
-        df.select([F.col(f"`{c}`") for c in cols])
+        df.select([_quoted(c) for c in cols])
         .write.mode(mode)
         .option("header", True)
         .option("escape", '"')

@@ -91,7 +91,7 @@ def column_types(text: DataFrame) -> dict[str, tuple[str, int]]:
     """
     cells = text.select(F.posexplode(F.array([_quoted(c) for c in text.columns])).alias("at", "value"))
     value = F.col("value")
-    whole = value.rlike(_WHOLE) & value.try_cast("bigint").isNotNull()
+    whole = F.when(value.isNotNull(), value.rlike(_WHOLE) & value.try_cast("bigint").isNotNull())
     found = cells.groupBy("at").agg(
         F.count_if(value.isNull()).alias("missing"),
         F.min(whole).alias("whole"),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadcounts.operators import forecast, graph, samples
+from roadcounts.operators import forecast, graph, impute, samples
 from roadcounts.plans import forecasting, forecasting_sql
 from roadcounts.schemas import CAM_COUNTS_SCHEMA
 from tests.conftest import assert_same_rows
@@ -298,3 +298,39 @@ def test_last_windows_hold_the_last_days(spark):
     series = samples.dense_series(df, F.col("count_num"), lo, 6, missing_as=0.0)
     got = [tuple(r) for r in samples.last_windows(series, 6, window=3).collect()]
     assert got == [(3, "a", [0.0, 5.0, 6.0])]
+
+
+def test_errors_match_a_direct_calculation(spark, sf0001):
+    """Target dates, backtest errors and those of repeating last week, worked out again from windows and counts."""
+    from datetime import timedelta
+
+    observed = {
+        (r["cam_id"], r["count_date"]): r["count_num"]
+        for r in spark.read.parquet(f"{sf0001}/cam_counts.parquet").where("count_num is not null").collect()
+    }
+
+    def mean_errors(forecasts):
+        errors = {}
+        for node, step, day, value in forecasts:
+            if (node, day) in observed:
+                errors.setdefault((node, step), []).append(abs(value - observed[node, day]))
+        return {key: (len(e), pytest.approx(sum(e) / len(e))) for key, e in errors.items()}
+
+    m = forecasting.model_inputs(spark, sf0001)
+    rows = forecasting.forecast_next_two_days(spark, sf0001).collect()
+    assert all(r["target_date"] == m.start + timedelta(r["sample_idx"] + 7 + r["step"]) for r in rows)
+    want = mean_errors((r["node_id"], r["step"], r["target_date"], r["prediction"]) for r in rows)
+    got = forecasting.forecast_backtest_error(spark, sf0001).collect()
+    assert {(r["node_id"], r["step"]): (r["n"], r["mae"]) for r in got} == want
+
+    m = forecasting.model_inputs(spark, sf0001, impute.PAST_RULES)
+    windows = forecasting._windows(m, reused=True)
+    day = {step: lambda i, step=step: m.start + timedelta(i + 7 + step) for step in (1, 2)}
+    model = forecast.linear_head(forecasting._mixed(m, windows), m.shared).collect()
+    want = mean_errors((r["node_id"], r["step"], day[r["step"]](r["sample_idx"]), r["prediction"]) for r in model)
+    rival = mean_errors(
+        (r["node_id"], step, day[step](r["sample_idx"]), r["x"][step]) for r in windows.collect() for step in (1, 2)
+    )
+    got = forecasting.forecast_vs_last_week(spark, sf0001).collect()
+    assert {(r["node_id"], r["step"]): (r["n"], r["model_mae"]) for r in got} == want
+    assert {(r["node_id"], r["step"]): (r["n"], r["last_week_mae"]) for r in got} == rival

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from roadcounts.functions.time import time_bucket
+from roadcounts.functions.time import parse_start_time, time_bucket
 from roadcounts.operators import intervals
 from roadcounts.schemas import CROSSING_COLUMNS, RAW_DATA_SCHEMA, VEHICLE_COLUMNS
 
@@ -67,6 +67,10 @@ def test_quarter_hour_hand_worked_cases(spark):
         ("2022-06-01T23:50:00-05", "2022-06-02 04:45:00"),
         ("2022-12-31T23:59:00-04:00", "2023-01-01 03:45:00"),
         ("2022-06-01t08:00:00", None),
+        ("2022-06-01 08:07:00\r", None),
+        ("2022-06-01 08:07:00\r\n", None),
+        ("2022-06-01 08:07:00\n", None),
+        ("2022-06-01 08:07:00-05:30\u2028", None),
         (" 2022-06-01 08:00:00", None),
         ("2022-06-01 24:00", None),
         ("2022-02-30 08:00", None),
@@ -168,3 +172,9 @@ def test_hot_location_with_a_third_of_the_rows(spark):
     assert got == want
     plan = intervals.interval_totals(raw, "2022")._jdf.queryExecution().executedPlan().toString()
     assert plan.index("partial_sum") > plan.index("Exchange")
+
+
+def test_start_times_keep_their_fraction(spark):
+    df = spark.createDataFrame([("2022-06-01 08:07:01.25+01:00",), ("2022-06-01T08:07",), ("NA",)], "t STRING")
+    got = [r[0] for r in df.select(parse_start_time(F.col("t"))).collect()]
+    assert got == [ts("2022-06-01 07:07:01.250000"), ts("2022-06-01 08:07:00"), None]

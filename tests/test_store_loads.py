@@ -121,6 +121,9 @@ def test_merge_is_idempotent(spark, sf0001, store):
         ("load_counts_table", "LOAD_COUNTS_TABLE"),
         ("append_metadata_batch", "APPEND_METADATA_BATCH"),
         ("store_raw_data_by_year", "STORE_RAW_DATA_BY_YEAR"),
+        ("merge_metadata_batch", "MERGE_METADATA_BATCH"),
+        ("clean_survey_intervals", "CLEAN_SURVEY_INTERVALS"),
+        ("intersection_directory", "INTERSECTION_DIRECTORY"),
     ],
 )
 def test_matches_reference_sql(spark, sf001, query, sql):
@@ -193,7 +196,7 @@ def test_csv_files_of_one_folder_are_bound_by_their_own_headers(spark, tmp_path)
     (tmp_path / "b.csv").write_text("b,a\n20,10\n")
     typed = csv_scan(spark, str(tmp_path), spark.createDataFrame([], "a INT, b INT").schema)
     assert {tuple(r) for r in typed.collect()} == {(1, 2), (3, None), (10, 20)}
-    assert {(r["a"], r["b"]) for r in csv_scan(spark, str(tmp_path)).collect()} == {("1", "2"), ("3", None), ("10", "20")}
+    assert {(r["a"], r["b"]) for r in csv_scan(spark, str(tmp_path)).collect()} == {(1, 2), (3, None), (10, 20)}
 
 
 def test_survey_tables_are_refreshed_from_csv(spark, sf0001, store, tmp_path):
@@ -201,3 +204,54 @@ def test_survey_tables_are_refreshed_from_csv(spark, sf0001, store, tmp_path):
     csv_export(table, str(tmp_path / "m"), key="px")
     assert loads.refresh_from_csv(store, {"count_metadata": str(tmp_path / "m")}).first()["matches"]
     assert store.read("count_metadata").select("_id", "px").exceptAll(table.select("_id", "px")).count() == 0
+
+
+def test_merging_a_batch_corrects_adds_and_sets_aside(spark, store):
+    store.write("t", three_rows(spark))
+    batch = [(2, None), (2, None), (4, "d"), (3, "x"), (3, "y"), (None, "n")]
+    df = spark.createDataFrame(batch, "k BIGINT, v STRING")
+    for _ in range(2):  # merging again changes nothing
+        merged = loads.merge_batch(store, "t", df, key="k")
+        assert {tuple(r) for r in merged.collect()} == {(1, "a"), (2, None), (3, "c"), (4, "d")} and merged.count() == 4
+        aside = {(r["k"], r["v"]): r["reason"] for r in store.read("t_set_aside").collect()}
+        assert aside == {(None, "n"): "no k", (3, "x"): "different rows with one k", (3, "y"): "different rows with one k"}
+    broken = df.withColumn("v", F.when(F.col("k") == 4, F.raise_error(F.lit("disk gone"))).otherwise(F.col("v")))
+    with pytest.raises(FAILURES):
+        loads.merge_batch(store, "t", broken, key="k")
+    assert store.read("t").count() == 4
+
+
+def test_published_and_set_aside_intervals_hold_every_row_once(spark, sf001, store):
+    raw = spark.read.parquet(f"{sf001}/raw_data.parquet")
+    published = loads.publish_intervals(store, raw)
+    aside = store.read("survey_intervals_set_aside")
+    ids = published.select("_id").unionByName(aside.select("_id"))
+    assert ids.count() == ids.distinct().count() == raw.select("_id").distinct().count()
+    assert aside.where("reason is null").count() == 0 and aside.count() > 0
+
+
+def test_types_of_an_undeclared_csv(spark, store, tmp_path):
+    header = "whole,big,real,exp,text,none,mixed"
+    lines = ["1,9223372036854775807,1.5,1.2E7,a,,1", "NA,9223372036854775808,2,3,\" b \",NaN,2.", "-3,1,NULL,,1,,x"]
+    (tmp_path / "t.csv").write_text("\n".join([header, *lines]) + "\n")
+    report = loads.load_inferred(store, {"t": str(tmp_path / "t.csv")}).orderBy("position").collect()
+    assert [(r["column_name"], r["type"], r["missing"]) for r in report] == [
+        ("whole", "bigint", 1), ("big", "double", 0), ("real", "double", 1), ("exp", "double", 1),
+        ("text", "string", 0), ("none", "double", 3), ("mixed", "string", 0),
+    ]
+    assert {r["text"] for r in store.read("t").collect()} == {"a", " b ", "1"}
+    assert csv_scan(spark, str(tmp_path / "t.csv")).dtypes == store.read("t").dtypes
+    assert store.read("loaded_rows").first()["matches"]
+
+
+def test_survey_files_are_reported_for_a_chosen_year(spark, sf0001, store, tmp_path):
+    from roadcounts.plans import surveys
+
+    paths = {}
+    for name in loads.INTERSECTION_TABLES:
+        paths[name] = str(tmp_path / name)
+        csv_export(spark.read.parquet(f"{sf0001}/{name}.parquet"), paths[name])
+    for _ in range(2):  # a second run gives the same rows
+        got = [tuple(r) for r in loads.csv_report(store, paths, "2019").collect()]
+        assert sorted(got, key=str) == sorted(map(tuple, surveys.interval_totals_with_location(spark, sf0001, "2019").collect()), key=str)
+        assert [(r[0], r[1] is not None, r[1]) for r in got] == sorted((r[0], r[1] is not None, r[1]) for r in got)

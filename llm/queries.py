@@ -167,5 +167,6 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's toxicity, learnt from two thirds of the labelled documents."""
     documents = _table(spark, tables, "documents").select("doc_id", "text", (_fold(3) == 1).alias("held_out"))
     labels = _table(spark, tables, "labels").select("doc_id", "toxic")
-    scored = toxicity.with_toxicity(documents, documents.where(~F.col("held_out")).join(labels, "doc_id"))
+    sample = toxicity.labelled_sample(documents.where(~F.col("held_out")), labels)
+    scored = toxicity.with_toxicity(documents, sample)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

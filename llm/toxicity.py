@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.words import _LOWER, find_words, mix, text_chunks
+from roadcounts.session import shared_dir
 
-#: Labelled texts to train on, at most; the same ones each time, by a hash of their text.
+#: Labelled texts to train on, at most; the same ones each time, by a hash of their key.
 MAX_SAMPLE = 3000
 WINDOW, STRIDE = 32, 16
 HIDDEN, EMBEDDING = 8, 12
@@ -174,6 +175,23 @@ def train(texts: list[str | None], labels: np.ndarray) -> Network:
     return network
 
 
+def labelled_sample(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``text`` and ``toxic`` of at most ``MAX_SAMPLE`` texts that have a label.
+
+    Only keys and labels are joined and ranked, and the few texts chosen are
+    read afterwards.  Keys are spread evenly by their hash, so all but about
+    the share needed are left out before any task ranks its own.  Rows without
+    a key or a label are never chosen.
+    """
+    shared_dir(texts.sparkSession)
+    rank = F.xxhash64(key).bitwiseAND((1 << 62) - 1)
+    known = labels.where("toxic is not null").select(key, "toxic")
+    known = known.join(texts.select(key), key).select(key, "toxic", rank.alias("rank")).checkpoint()
+    share = min(1.0, 1.5 * MAX_SAMPLE / max(1, known.count()))
+    chosen = known.where(F.col("rank") <= int(share * (1 << 62))).orderBy("rank", "toxic").limit(MAX_SAMPLE)
+    return texts.join(F.broadcast(chosen), key).select(F.col(text).alias("text"), "toxic")
+
+
 def with_toxicity(df: DataFrame, labelled: DataFrame, text: str = "text", output: str = "score") -> DataFrame:
     """Add each whole text's toxicity from 0 to 1, learnt from ``labelled`` (``text``, ``toxic``).
 

@@ -25,6 +25,8 @@ partitions by a hash salt instead of being collected into one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -159,25 +161,26 @@ def fill_to_fixpoint(df: DataFrame, rules=ALL_RULES, key: str = "cam_id") -> Dat
     Adds ``fill_pass``: 0 for observed counts, the pass that filled a count,
     NULL if never filled.  A camera can only change in a pass if it gained a
     value in the previous one and still has a gap, so each pass after the
-    first runs the window over those cameras only; the rest are carried
-    over.  Each pass is cut from the lineage of the previous ones with a
-    reliable checkpoint in the shared checkpoint folder, so the plan stays
-    small and a lost executor recomputes one pass only.
+    first reads, fills and writes those cameras only; the others stay where
+    their last pass wrote them.  Each pass is cut from the lineage of the
+    previous ones with a reliable checkpoint in the shared checkpoint folder,
+    so the plan stays small and a lost executor recomputes one pass only.
     """
     shared_dir(df.sparkSession)
     current = fill_gaps(df, rules).withColumn(
         "fill_pass", F.when(F.col("fill_rule") == 0, 0).when(F.col("fill_rule") > 0, 1).cast("int")
     )
     current = current.checkpoint(eager=True)
-    pass_no = 1
+    settled, pass_no = [], 1
     while True:
         # The moving set is checkpointed so that one aggregation serves both
         # the stop test and the pass.
         moving = _moving_cameras(current, key, pass_no).checkpoint(eager=True)
         if moving.isEmpty():
-            return current
+            return reduce(DataFrame.unionByName, settled, current)
         pass_no += 1
-        current = _merge_pass(current, moving, rules, pass_no, key)
+        settled.append(current.join(moving, key, "left_anti").select(current.columns))
+        current = _next_pass(current.join(moving, key, "left_semi"), rules, pass_no)
 
 
 def _moving_cameras(current: DataFrame, key: str, pass_no: int) -> DataFrame:
@@ -189,12 +192,10 @@ def _moving_cameras(current: DataFrame, key: str, pass_no: int) -> DataFrame:
     return flags.where((F.col("gained") == 1) & (F.col("open") == 1)).select(key)
 
 
-def _merge_pass(current: DataFrame, moving: DataFrame, rules, pass_no: int, key: str) -> DataFrame:
-    """One more pass over the moving cameras: rows still NULL take a donor
-    from any non-NULL count of the previous pass; other rows are unchanged."""
-    cols = [c for c in current.columns if c not in ("fill_rule", "fill_pass")]
-    active = current.join(moving, key, "left_semi")
-    settled = current.join(moving, key, "left_anti")
+def _next_pass(active: DataFrame, rules, pass_no: int) -> DataFrame:
+    """One more pass over cameras that may still change: rows still NULL take
+    a donor from any non-NULL count of the previous pass; other rows stay."""
+    cols = [c for c in active.columns if c not in ("fill_rule", "fill_pass")]
     refilled = fill_gaps(
         active.select(*cols, F.col("fill_rule").alias("_prev_rule"), F.col("fill_pass").alias("_prev_pass")), rules
     )
@@ -204,7 +205,7 @@ def _merge_pass(current: DataFrame, moving: DataFrame, rules, pass_no: int, key:
         F.when(newly, F.col("fill_rule")).otherwise(F.col("_prev_rule")).cast("int").alias("fill_rule"),
         F.when(newly, F.lit(pass_no)).otherwise(F.col("_prev_pass")).cast("int").alias("fill_pass"),
     )
-    return settled.unionByName(out).checkpoint(eager=True)
+    return out.checkpoint(eager=True)
 
 
 def gap_summary(filled: DataFrame) -> DataFrame:

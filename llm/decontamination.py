@@ -158,7 +158,8 @@ def _leaks(items: Items, text: Column) -> Column:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())]))
         return pa.array(items.leaks(column), kind)
 
-    return found(text)
+    # Spark would otherwise repeat the search for a filter on its result.
+    return found.asNondeterministic()(text)
 
 
 def with_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", output: str = "leaks") -> DataFrame:

@@ -107,6 +107,21 @@ def test_quality_does_not_follow_a_text_that_is_repeated_often(spark):
     assert kept[1] == kept[0] | {60}
 
 
+@pytest.mark.parametrize("most", [quality.BROADCAST_COPIES, 0])
+def test_every_text_counts_and_all_copies_share_one_count(spark, monkeypatch, most):
+    """Also where texts differ but share their smallest shingle, and however the numbers of copies reach the texts."""
+    monkeypatch.setattr(quality, "BROADCAST_COPIES", most)
+    base = " ".join(words(1, 60))
+    texts = [base, base, f"{base} more", "two words", "Two words", "alone", None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = Counter((r.text, round(r.share, 9)) for r in quality.with_shares(df, "text").collect())
+    third, half = round(1 / 3, 9), 0.5
+    assert found == Counter(zip(texts, [third, third, third, half, half, 1.0, half, half]))
+    counts = {r.gram: r.n for r in perplexity.count_grams(quality.with_shares(df.limit(2), "text"), "text", "share").collect()}
+    (chunk,) = text_chunks(pa.array([base]))
+    assert counts == Counter(perplexity.grams_of(chunk)[0].tolist())
+
+
 def test_few_texts_of_a_language_are_judged_by_the_other_rules_alone(spark):
     texts = [(i, " ".join(words(i, 80)), "en") for i in range(60)]
     rng = random.Random(9)

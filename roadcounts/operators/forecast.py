@@ -195,25 +195,19 @@ def graph_attention(features: DataFrame, edges: DataFrame, shared: dict, nodes:
     gat_w, a_src, a_dst, bias = shared["gat_w"], shared["gat_att_src"], shared["gat_att_dst"], shared["gat_b"]
     k = gat_w.shape[0]
     z = _matvec(F.col("h"), gat_w)
-    projected = features.select(
-        "sample_idx", "node_id", *[zi.alias(f"z{i}") for i, zi in enumerate(z)]
-    ).select(
-        "sample_idx",
-        "node_id",
-        *[f"z{i}" for i in range(k)],
-        _dot([F.col(f"z{i}") for i in range(k)], a_src).alias("s_src"),
-        _dot([F.col(f"z{i}") for i in range(k)], a_dst).alias("s_dst"),
-    )
+    zs = [f"z{i}" for i in range(k)]
+    projected = features.select("sample_idx", "node_id", *[zi.alias(name) for name, zi in zip(zs, z)])
     nodes = nodes if nodes is not None else features.select("node_id").distinct()
     links = usable_edges(edges, nodes)
-    zs = [f"z{i}" for i in range(k)]
     from_neighbours = projected.join(links, projected["node_id"] == links["src"]).select(
-        "sample_idx", "dst", *zs, "s_src", F.lit(None).cast("double").alias("s_self")
+        "sample_idx", "dst", *zs, F.lit(False).alias("own")
     )
-    from_self = projected.select("sample_idx", F.col("node_id").alias("dst"), *zs, "s_src", F.col("s_dst").alias("s_self"))
-    messages = from_neighbours.unionByName(from_self)
+    from_self = projected.select("sample_idx", F.col("node_id").alias("dst"), *zs, F.lit(True).alias("own"))
+    # Scores follow from z, so they are worked out after the shuffle, not sent along with it.
+    messages = from_neighbours.unionByName(from_self).repartition("sample_idx", "dst")
+    s_src, s_dst = (_dot([F.col(zi) for zi in zs], a) for a in (a_src, a_dst))
     w = Window.partitionBy("sample_idx", "dst")
-    scored = messages.select("sample_idx", "dst", *zs, (F.col("s_src") + F.max("s_self").over(w)).alias("raw"))
+    scored = messages.select("sample_idx", "dst", *zs, (s_src + F.max(F.when(F.col("own"), s_dst)).over(w)).alias("raw"))
     scored = scored.select(
         "sample_idx", "dst", *zs, F.when(F.col("raw") < 0, F.col("raw") * LEAKY_SLOPE).otherwise(F.col("raw")).alias("e")
     )

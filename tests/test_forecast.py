@@ -334,3 +334,31 @@ def test_errors_match_a_direct_calculation(spark, sf0001):
     got = forecasting.forecast_vs_last_week(spark, sf0001).collect()
     assert {(r["node_id"], r["step"]): (r["n"], r["model_mae"]) for r in got} == want
     assert {(r["node_id"], r["step"]): (r["n"], r["last_week_mae"]) for r in got} == rival
+
+
+def test_attention_sends_features_without_their_scores(spark, model):
+    """The shuffle by window and camera carries its two keys, the projected features and a flag."""
+    cams, weights, edges, _ = model
+    shared = forecast.shared_weights(weights)
+    features = spark.createDataFrame([(0, "n0", [1.0] * 4)], forecast.FEATURES_SCHEMA)
+    plan = forecast.graph_attention(features, edges, shared)._jdf.queryExecution()
+    text = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    sent = [part for part in text.split("\n\n") if "Exchange\n" in part and "hashpartitioning(sample_idx" in part]
+    assert [part.partition("Input [")[2].partition("]")[0] for part in sent] == [str(2 + len(shared["gat_w"]) + 1)]
+
+
+def test_comparison_with_last_week_on_incomplete_tables(spark, model, tmp_path):
+    """Made-up counts: target days without a row or a count, and rows without a camera, are left out."""
+    cams, weights, edges, dense = model
+    n1 = F.col("cam_id") == "n1"
+    cams = cams.where(~n1 | (F.col("count_date") != START + timedelta(days=10)))
+    cams = cams.withColumn("count_num", F.when(~n1 | (F.col("count_date") != START + timedelta(days=9)), F.col("count_num")))
+    cams = cams.unionByName(cams.limit(1).withColumn("cam_id", F.lit(None).cast("string")))
+    for name, table in (("cam_counts", cams), ("model_weights", weights), ("sensor_edges", edges)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {(r["node_id"], r["step"]): r for r in forecasting.forecast_vs_last_week(spark, str(tmp_path)).collect()}
+    assert set(got) == {(node, step) for node in NODES for step in (1, 2)}
+    for step, days in ((1, (8, 11, 12)), (2, (11, 12, 13))):
+        assert got["n1", step]["n"] == 3
+        assert got["n1", step]["last_week_mae"] == pytest.approx(np.mean([abs(dense[1, d - 7] - dense[1, d]) for d in days]))
+        assert got["n0", step]["n"] == 5

@@ -244,6 +244,22 @@ def test_types_of_an_undeclared_csv(spark, store, tmp_path):
     assert store.read("loaded_rows").first()["matches"]
 
 
+def test_undeclared_csv_is_not_read_again_to_count_it(spark, store, tmp_path, monkeypatch):
+    """Repeated, short and empty rows all count; a file with only a header has none."""
+    (tmp_path / "t.csv").write_text("a,b\n1,x\n1,x\n2\n,\nNA,NULL\n")
+    (tmp_path / "none.csv").write_text("a,b\n")
+    reconcile, plans = loads.surveys.reconcile_counts, []
+
+    def noted(*args):
+        plans.append(reconcile(*args))
+        return plans[-1]
+
+    monkeypatch.setattr(loads.surveys, "reconcile_counts", noted)
+    loads.load_inferred(store, {name: str(tmp_path / f"{name}.csv") for name in ("t", "none")})
+    assert {tuple(r) for r in store.read("loaded_rows").collect()} == {("t", 5, 5, True), ("none", 0, 0, True)}
+    assert "FileScan csv" not in plans[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_survey_files_are_reported_for_a_chosen_year(spark, sf0001, store, tmp_path):
     from roadcounts.plans import surveys
 
